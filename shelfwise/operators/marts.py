@@ -109,20 +109,17 @@ def _dominant(label: str, rows: str):
     return F.min_by(F.col(label), F.struct(-F.col(rows), F.col(label).isNull(), F.col(label)))
 
 
-def monthly_sales(clean: DataFrame) -> DataFrame:
-    """Monthly units, mean price, revenue, promotion rows and the dominant demand trend.
-
-    Two aggregation levels: first per (product, store, month, trend), which
-    counts each trend and pre-sums the measures map-side, then per (product,
-    store, month), which picks the most frequent trend and adds up the sums.
-    The second level only sees one row per trend, so a hot month stays cheap.
-    The trend is NULL when product, store or month is NULL.
-    """
-    per_trend = (
+def month_trend_parts(clean: DataFrame) -> DataFrame:
+    """Per (product, store, month, trend): partial sums and the row count of the trend."""
+    return (
         clean.withColumn("sales_month", month_key("date"))
         .groupBy(*KEY, "sales_month", "demand_trend")
         .agg(*_period_sums(clean), F.count(F.lit(1)).alias("_rows"))
     )
+
+
+def combine_month_trends(per_trend: DataFrame) -> DataFrame:
+    """Monthly mart rows from per-trend partial sums: adds them up and picks the dominant trend."""
     per_month = per_trend.groupBy(*KEY, "sales_month").agg(
         F.sum("_units").alias("_units"),
         F.sum("_price_sum").alias("_price_sum"),
@@ -139,21 +136,53 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales(clean: DataFrame) -> DataFrame:
+    """Monthly units, mean price, revenue, promotion rows and the dominant demand trend.
+
+    Two aggregation levels: first per (product, store, month, trend), which
+    counts each trend and pre-sums the measures map-side, then per (product,
+    store, month), which picks the most frequent trend and adds up the sums.
+    The second level only sees one row per trend, so a hot month stays cheap.
+    The trend is NULL when product, store or month is NULL.
+    """
+    return combine_month_trends(month_trend_parts(clean))
+
+
 # Product-store marts.
 
-def demand_summary(clean: DataFrame) -> DataFrame:
-    """Per (product, store): units, mean price, revenue, mean elasticity, promotion and coverage counts."""
-    return clean.groupBy(*KEY).agg(
-        exact_sum("sales_quantity").cast("double").alias("total_units_sold"),
-        exact_mean("price", 2).alias("avg_demand_price"),
-        rounded(exact_product_sum("sales_quantity", "price"), 2).alias("total_revenue"),
-        exact_mean("elasticity_index", 3).alias("avg_elasticity"),
+def demand_summary_parts() -> list:
+    """Aggregates per (product, store) that finish_demand_summary turns into the summary."""
+    return [
+        exact_sum("sales_quantity").alias("_units"),
+        exact_sum("price").alias("_price_sum"),
+        F.count("price").alias("_price_n"),
+        exact_product_sum("sales_quantity", "price").alias("_revenue"),
+        exact_sum("elasticity_index").alias("_elasticity_sum"),
+        F.count("elasticity_index").alias("_elasticity_n"),
         F.count_if(F.col("promotions")).alias("promo_days"),
         F.count_if(F.col("has_pricing_data")).alias("rows_with_pricing_data"),
         F.count(F.lit(1)).alias("total_demand_rows"),
+    ]
+
+
+def finish_demand_summary(parts: DataFrame) -> DataFrame:
+    return parts.select(
+        *KEY,
+        F.col("_units").cast("double").alias("total_units_sold"),
+        mean_of(F.col("_price_sum"), F.col("_price_n"), 2).alias("avg_demand_price"),
+        rounded(F.col("_revenue"), 2).alias("total_revenue"),
+        mean_of(F.col("_elasticity_sum"), F.col("_elasticity_n"), 3).alias("avg_elasticity"),
+        "promo_days",
+        "rows_with_pricing_data",
+        "total_demand_rows",
     )
 
 
+def demand_summary(clean: DataFrame) -> DataFrame:
+    """Per (product, store): units, mean price, revenue, mean elasticity, promotion and coverage counts."""
+    return finish_demand_summary(clean.groupBy(*KEY).agg(*demand_summary_parts()))
+
+
 def inventory_summary(inventory: DataFrame) -> DataFrame:
     """Per (product, store): rounded means of the five stock measures; repeated rows each count."""
     return inventory.groupBy(*KEY).agg(
@@ -198,6 +227,10 @@ def product_store_overview(clean: DataFrame, inventory: DataFrame, pricing: Data
 __all__ = [
     "as_exact",
     "attach_position",
+    "combine_month_trends",
+    "demand_summary_parts",
+    "finish_demand_summary",
+    "month_trend_parts",
     "demand_summary",
     "inventory_summary",
     "monthly_sales",

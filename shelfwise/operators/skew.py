@@ -49,6 +49,10 @@ def salted_left_join(
     right must hold at most one row per key (it is an aggregate), so the
     result has exactly one row per left row. NULL keys never match.
     """
+    if left.isStreaming:
+        # A micro-batch is bounded by the trigger, and adaptive execution
+        # splits skewed join partitions within it.
+        return left.join(right, keys, "left")
     hot = hot_keys(left, keys, min_rows)
     n_hot = hot.count()
     if n_hot == 0:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfwise.functions.text import normalize_header_text
+from pyspark.sql import functions as F
+
+from shelfwise.functions.text import normalize_header, normalize_header_text
 
 DEMAND = "demand_forecasting"
 INVENTORY = "inventory_monitoring"
@@ -55,6 +57,13 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header_text(c) for c in df.columns])
 
 
+def header_mapping(headers: DataFrame, header_col: str = "raw_header") -> DataFrame:
+    """(raw_header, column_name) for a table of source headers, by the header rule."""
+    return headers.select(
+        F.col(header_col).alias("raw_header"), normalize_header(F.col(header_col)).alias("column_name")
+    )
+
+
 def table_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{table}.{fmt}" if fmt == "parquet" else f"{base_dir.rstrip('/')}/{table}"
 
