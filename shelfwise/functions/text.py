@@ -16,11 +16,11 @@ MISSING_TOKENS = ("", "None", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan",
 WHITESPACE = " \t\n\r\f\v"
 
 # A plain decimal literal: optional sign, digits with an optional fraction,
-# optional exponent ("12", "3.5", "-2", "1e2").
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent ("12", "3.5", "-2", "1e2"), with white space around it.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# An ISO calendar date written yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# An ISO calendar date written yyyy-MM-dd, with white space around it.
+ISO_DATE_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,20 +36,21 @@ def parse_number(c: Column | str) -> Column:
     """The stripped text as a double if it is a plain decimal literal, else NULL.
 
     Spark's own cast accepts more ("NaN", "Infinity", "1.5d"), so the literal
-    is checked first and only then cast.
+    is checked first with one anchored pattern; the cast then strips the
+    surrounding white space itself.
     """
-    s = strip_text(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """The stripped text as a date if it is a real calendar date in yyyy-MM-dd, else NULL.
 
-    Impossible days such as 2024-02-30 and other layouts such as 31/12/2024
-    give NULL.
+    The pattern admits only the ISO layout (31/12/2024 and 2024/07/01 give
+    NULL); the cast then rejects impossible days such as 2024-02-30.
     """
-    s = strip_text(c)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    c = _col(c)
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def yes_no_flag(c: Column | str) -> Column:

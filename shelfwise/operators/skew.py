@@ -42,14 +42,19 @@ def salted_left_join(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
-    min_rows: int = DEFAULT_HOT_KEY_ROWS,
+    min_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """left LEFT JOIN right on equal keys, with hot left keys split across tasks.
 
     right must hold at most one row per key (it is an aggregate), so the
     result has exactly one row per left row. NULL keys never match.
+
+    With min_rows None no counting pass is made; the plain join then relies
+    on adaptive execution, which measures the shuffle at run time and splits
+    oversized left partitions, copying the matching right partition to each
+    piece (spark.sql.adaptive.skewJoin.enabled).
     """
-    if left.isStreaming:
+    if min_rows is None or left.isStreaming:
         # A micro-batch is bounded by the trigger, and adaptive execution
         # splits skewed join partitions within it.
         return left.join(right, keys, "left")
