@@ -146,6 +146,16 @@ def stg_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(marts.stg_pricing(_typed(spark, data_dir, PRICING)), "stg_pricing_optimization")
 
 
+def stg_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand staging view over the clean rows, published as stg_demand_forecasting."""
+    return publish_view(marts.stg_demand(_clean(spark, data_dir)), "stg_demand_forecasting")
+
+
+def stg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory staging view, published as stg_inventory_monitoring."""
+    return publish_view(marts.stg_inventory(_typed(spark, data_dir, INVENTORY)), "stg_inventory_monitoring")
+
+
 # Marts.
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +243,13 @@ def top_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.top_null_columns(train)
 
 
+def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: distinct dates found on both sides of the 80% split (0 for a correct split)."""
+    train, test, _ = _split(spark, data_dir)
+    shared = train.select("date").intersect(test.select("date"))
+    return shared.agg(F.count(F.lit(1)).alias("shared_dates"))
+
+
 def align_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """How train and test category values map to the train vocabulary."""
     train, test, _ = _split(spark, data_dir)
