@@ -183,6 +183,49 @@ def demand_summary(clean: DataFrame) -> DataFrame:
     return finish_demand_summary(clean.groupBy(*KEY).agg(*demand_summary_parts()))
 
 
+def pair_demand_parts() -> list:
+    """Aggregates of raw demand rows per (product, store) that pricing can be attached to later."""
+    return [
+        exact_sum("sales_quantity").alias("_units"),
+        exact_sum("price").alias("_price_sum"),
+        F.count("price").alias("_price_n"),
+        exact_product_sum("sales_quantity", "price").alias("_revenue"),
+        F.count_if(F.col("promotions")).alias("promo_days"),
+        F.count(F.lit(1)).alias("total_demand_rows"),
+    ]
+
+
+def summary_with_pricing(parts: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Finish pair_demand_parts into demand_summary rows by attaching each pair's pricing."""
+    from shelfwise.operators.cleaning import pricing_by_pair
+
+    pairs = pricing_by_pair(pricing).select(*KEY, "price_opt", "elasticity_index")
+    joined = parts.join(pairs, list(KEY), "left")
+    return joined.select(
+        *KEY,
+        F.col("_units").cast("double").alias("total_units_sold"),
+        mean_of(F.col("_price_sum"), F.col("_price_n"), 2).alias("avg_demand_price"),
+        rounded(F.col("_revenue"), 2).alias("total_revenue"),
+        rounded(as_exact("elasticity_index"), 3).alias("avg_elasticity"),
+        "promo_days",
+        F.when(F.col("price_opt").isNotNull(), F.col("total_demand_rows")).otherwise(F.lit(0)).cast("bigint")
+        .alias("rows_with_pricing_data"),
+        "total_demand_rows",
+    )
+
+
+def demand_summary_from_sources(demand: DataFrame, pricing: DataFrame) -> DataFrame:
+    """demand_summary of the clean rows, computed without joining every demand row to pricing.
+
+    Every demand row of a pair carries the same attached pricing, so demand is
+    aggregated per pair first (combined map-side, which also shrinks hot pairs
+    before any shuffle), and the pair's pricing is joined afterwards, one row
+    to one row: the mean attached elasticity is the pair's elasticity and the
+    rows with pricing are all of the pair's rows when it has a price.
+    """
+    return summary_with_pricing(demand.groupBy(*KEY).agg(*pair_demand_parts()), pricing)
+
+
 def inventory_summary(inventory: DataFrame) -> DataFrame:
     """Per (product, store): rounded means of the five stock measures; repeated rows each count."""
     return inventory.groupBy(*KEY).agg(
@@ -228,6 +271,9 @@ __all__ = [
     "as_exact",
     "attach_position",
     "combine_month_trends",
+    "demand_summary_from_sources",
+    "pair_demand_parts",
+    "summary_with_pricing",
     "demand_summary_parts",
     "finish_demand_summary",
     "month_trend_parts",

@@ -170,7 +170,7 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and store: units, price, revenue, elasticity, promotion and coverage counts."""
-    return marts.demand_summary(_clean(spark, data_dir))
+    return marts.demand_summary_from_sources(_typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING))
 
 
 def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +185,9 @@ def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_store_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-store overview mart, stored whole as mart_product_store_overview."""
-    overview = marts.product_store_overview(
-        _clean(spark, data_dir), _typed(spark, data_dir, INVENTORY), _typed(spark, data_dir, PRICING)
-    )
+    pricing = _typed(spark, data_dir, PRICING)
+    summary = marts.demand_summary_from_sources(_typed(spark, data_dir, DEMAND), pricing)
+    overview = marts.attach_position(summary, _typed(spark, data_dir, INVENTORY), pricing)
     return _stored(spark, data_dir, overview, jobs.OVERVIEW)
 
 
@@ -205,8 +205,11 @@ def pair_row_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose units disagree between the overview, weekly and monthly marts (0 when consistent)."""
+    demand, pricing = _typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING)
+    overview = marts.attach_position(
+        marts.demand_summary_from_sources(demand, pricing), _typed(spark, data_dir, INVENTORY), pricing
+    )
     clean = _clean(spark, data_dir)
-    overview = marts.product_store_overview(clean, _typed(spark, data_dir, INVENTORY), _typed(spark, data_dir, PRICING))
     return quality.reconcile_units(overview, marts.weekly_sales(clean), marts.monthly_sales(clean))
 
 
