@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.exact import exact_difference, exact_product, exact_ratio, rounded
 from shelfwise.operators.marts import stg_demand
+from shelfwise.operators.ranking import positions_within
 
 FEATURE_COLUMNS = (
     "product_id", "store_id", "date", "sales_quantity", "price", "promotions",
@@ -61,15 +62,14 @@ def one_hot_vocabulary(features: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
     in ascending binary order. The distinct pass combines map-side, so the
     windows only see the vocabulary, never the fact rows.
     """
-    vocab = label_values(features, columns).distinct()
-    by_column = Window.partitionBy("source_column").orderBy("value")
+    vocab = positions_within(label_values(features, columns).distinct(), "source_column", "value")
     named = vocab.withColumn("indicator_name", F.concat(F.col("source_column"), F.lit("_"), F.col("value")))
     same_name = Window.partitionBy(F.lower(F.col("indicator_name")))
     return named.select(
         "source_column",
         "value",
         "indicator_name",
-        F.row_number().over(by_column).cast("int").alias("position"),
+        "position",
         (F.count(F.lit(1)).over(same_name) > F.lit(1)).alias("clashes"),
     )
 
@@ -151,11 +151,7 @@ def align_categories(train: DataFrame, test: DataFrame, columns=LABEL_COLUMNS) -
         )
     )
     in_train = F.col("train_rows") > F.lit(0)
-    order = Window.partitionBy("feature").orderBy(F.when(in_train, F.lit(0)).otherwise(F.lit(1)), "value")
-    return counts.select(
-        "feature",
-        "value",
-        F.when(in_train, F.row_number().over(order) - F.lit(1)).cast("int").alias("index"),
-        "train_rows",
-        "test_rows",
-    )
+    indexed = positions_within(counts.where(in_train), "feature", "value", "_pos")
+    seen = indexed.select("feature", "value", (F.col("_pos") - F.lit(1)).cast("int").alias("index"), "train_rows", "test_rows")
+    unseen = counts.where(~in_train).select("feature", "value", F.lit(None).cast("int").alias("index"), "train_rows", "test_rows")
+    return seen.unionByName(unseen)
