@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.functions.exact import exact_difference, exact_product, exact_ratio, rounded
+from shelfwise.functions.schema import columns_of_kind
 from shelfwise.operators.marts import stg_demand
 from shelfwise.operators.ranking import positions_within
 
@@ -119,13 +119,12 @@ def select_features(features: DataFrame) -> list[tuple[str, str]]:
     """The model inputs as (feature, kind): text columns are categorical, the rest numeric."""
     if LABEL not in features.columns:
         raise ValueError(f"the feature table has no label column {LABEL!r}")
-    out = []
-    for field in features.schema.fields:
-        if field.name in NON_FEATURES:
-            continue
-        kind = "categorical" if isinstance(field.dataType, T.StringType) else "numeric"
-        out.append((field.name, kind))
-    return out
+    text = set(columns_of_kind(features, "text"))
+    return [
+        (name, "categorical" if name in text else "numeric")
+        for name in features.columns
+        if name not in NON_FEATURES
+    ]
 
 
 def feature_list(spark: SparkSession, features: DataFrame) -> DataFrame:
