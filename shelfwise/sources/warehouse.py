@@ -11,6 +11,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+# Outputs estimated below this size are rebalanced before writing, so that a
+# small table inherits no single-file layout from a single-file input. Larger
+# outputs already arrive in many partitions and are written as they are.
+REBALANCE_BELOW_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for df, from file sizes and column widths; runs nothing."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def balanced_for_write(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """df with a rebalance hint when it is small: adaptive execution then picks even partitions."""
+    if df.isStreaming or estimated_bytes(df) > REBALANCE_BELOW_BYTES:
+        return df
+    return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+
+
 class Warehouse:
     """Named Parquet tables under a root folder (a shared file system path on a cluster)."""
 
@@ -30,7 +48,7 @@ class Warehouse:
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace the table whole and return the number of rows written."""
         obs = Observation(f"write_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed = balanced_for_write(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
