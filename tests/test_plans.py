@@ -36,3 +36,19 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = q.pair_row_histogram(spark, f"{data_root}/sf0.001")
     text = plan_text(df)
     assert "ReadSchema: struct<product_id:bigint,store_id:bigint>" in text
+
+
+def test_marts_combine_before_the_shuffle(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    demand, pricing = jobs.ingested(spark, source, DEMAND), jobs.ingested(spark, source, PRICING)
+    clean = cleaning.enrich_with_pricing(demand, pricing)
+    for df in (marts.weekly_sales(clean), marts.monthly_sales(clean), marts.demand_summary_from_sources(demand, pricing)):
+        text = plan_text(df)
+        assert "partial_sum" in text and "partial_count" in text
+
+
+def test_weekly_mart_needs_no_pricing_join(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    clean = cleaning.enrich_with_pricing(jobs.ingested(spark, source, DEMAND), jobs.ingested(spark, source, PRICING))
+    text = plan_text(marts.weekly_sales(clean))
+    assert "Join" not in text and "pricing_optimization" not in text
