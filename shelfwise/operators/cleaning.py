@@ -48,7 +48,7 @@ def pricing_by_pair(pricing: DataFrame) -> DataFrame:
 
 
 def enrich_with_pricing(
-    demand: DataFrame, pricing: DataFrame, hot_key_rows: int | None = None
+    demand: DataFrame, pricing: DataFrame, hot_key_rows: int | None = None, hot_pairs: DataFrame | None = None
 ) -> DataFrame:
     """The clean demand table: every demand row, imputed, with its pair's pricing and a flag.
 
@@ -57,10 +57,12 @@ def enrich_with_pricing(
     reduced to one row per pair first, so the join never multiplies demand
     rows. By default adaptive execution splits hot pairs at run time; with
     hot_key_rows set (for example DEFAULT_HOT_KEY_ROWS), pairs with at least
-    that many demand rows are found with a counting pass and salted.
+    that many demand rows are found with a counting pass and salted; with
+    hot_pairs (a hot_keys table computed earlier) those pairs are salted
+    without a counting pass, which also works on a stream.
     """
     imputed = impute_unknown(demand).drop("received_at")
-    joined = salted_left_join(imputed, pricing_by_pair(pricing), list(KEY), hot_key_rows)
+    joined = salted_left_join(imputed, pricing_by_pair(pricing), list(KEY), hot_key_rows, hot_pairs)
     return joined.select(
         *[c for c in CLEAN_DEMAND_COLUMNS if c != "has_pricing_data"],
         F.col("price_opt").isNotNull().alias("has_pricing_data"),

@@ -43,22 +43,25 @@ def salted_left_join(
     right: DataFrame,
     keys: list[str],
     min_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """left LEFT JOIN right on equal keys, with hot left keys split across tasks.
 
     right must hold at most one row per key (it is an aggregate), so the
     result has exactly one row per left row. NULL keys never match.
 
-    With min_rows None no counting pass is made; the plain join then relies
-    on adaptive execution, which measures the shuffle at run time and splits
-    oversized left partitions, copying the matching right partition to each
-    piece (spark.sql.adaptive.skewJoin.enabled).
+    hot, when given, is a table from hot_keys (computed earlier, for example
+    from stored history, which is how a stream gets one); otherwise the hot
+    keys are counted from left when min_rows is set. With neither, no
+    counting pass is made and the plain join relies on adaptive execution,
+    which measures the shuffle at run time and splits oversized left
+    partitions, copying the matching right partition to each piece
+    (spark.sql.adaptive.skewJoin.enabled).
     """
-    if min_rows is None or left.isStreaming:
-        # A micro-batch is bounded by the trigger, and adaptive execution
-        # splits skewed join partitions within it.
-        return left.join(right, keys, "left")
-    hot = hot_keys(left, keys, min_rows)
+    if hot is None:
+        if min_rows is None or left.isStreaming:
+            return left.join(right, keys, "left")
+        hot = hot_keys(left, keys, min_rows)
     n_hot = hot.count()
     if n_hot == 0:
         return left.join(right, keys, "left")
