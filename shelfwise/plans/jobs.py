@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, features, marts, metrics, model, quality, split
@@ -56,23 +56,31 @@ def run_clean(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "p
 
     Also exports the clean table as CSV. Returns one coverage row: rows,
     seasonality_filled, external_filled, rows_without_pricing,
-    products_without_pricing.
+    products_without_pricing. The filled and unpriced counts are observed
+    while the clean table is written, so the demand input is read once.
     """
     demand = ingested(spark, source_dir, DEMAND, fmt)
     wh.write(ingested(spark, source_dir, INVENTORY, fmt), INVENTORY)
     wh.write(ingested(spark, source_dir, PRICING, fmt), PRICING)
     pricing = wh.read(PRICING)
-    kwargs = {} if hot_key_rows is None else {"hot_key_rows": hot_key_rows}
-    n = wh.write(cleaning.enrich_with_pricing(demand, pricing, **kwargs), CLEAN)
+    obs = Observation("imputed")
+    observed = demand.observe(
+        obs, *[F.count_if(F.col(c).isNull()).alias(c) for c in cleaning.IMPUTED_LABELS]
+    )
+    n = wh.write(
+        cleaning.enrich_with_pricing(observed, pricing, hot_key_rows),
+        CLEAN,
+        rows_without_pricing=~F.col("has_pricing_data"),
+    )
+    unpriced = wh.last_counts["rows_without_pricing"]
+    filled = obs.get
     clean = wh.read(CLEAN)
     wh.export_csv(clean, CLEAN)
-    filled = {r["column_name"]: r["filled"] for r in cleaning.imputed_counts(demand).collect()}
-    coverage = cleaning.pricing_join_coverage(clean, clean, pricing).first()
+    missing = cleaning.products_missing_from(clean, cleaning.pricing_by_pair(pricing)).count()
     log.info("stored %s: %d rows", CLEAN, n)
     return _report(
         spark,
-        [(n, filled["seasonality_factors"], filled["external_factors"], coverage["rows_without_pricing"],
-          coverage["products_without_pricing"])],
+        [(n, int(filled["seasonality_factors"]), int(filled["external_factors"]), unpriced, missing)],
         "rows bigint, seasonality_filled bigint, external_filled bigint, rows_without_pricing bigint, "
         "products_without_pricing bigint",
     )

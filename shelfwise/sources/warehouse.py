@@ -35,6 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.last_counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -45,15 +46,22 @@ class Warehouse:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
-        """Replace the table whole and return the number of rows written."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, **counts) -> int:
+        """Replace the table whole and return the number of rows written.
+
+        Extra keyword arguments name boolean columns to count on the way
+        (name=condition); their counts are in self.last_counts afterwards.
+        """
         obs = Observation(f"write_{name}")
-        observed = balanced_for_write(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+        extra = [F.count_if(cond).alias(key) for key, cond in counts.items()]
+        observed = balanced_for_write(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return int(obs.get["rows"])
+        metrics = obs.get
+        self.last_counts = {key: int(metrics[key]) for key in counts}
+        return int(metrics["rows"])
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions that df holds rows for; others stay as they are."""
