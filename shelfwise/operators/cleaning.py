@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import KEY
 from shelfwise.functions.exact import exact_mean
-from shelfwise.operators.skew import salted_left_join
+from shelfwise.operators.skew import DEFAULT_HOT_KEY_ROWS, salted_left_join
 
 IMPUTED_LABELS = ("seasonality_factors", "external_factors")
 UNKNOWN = "Unknown"
@@ -48,18 +48,25 @@ def pricing_by_pair(pricing: DataFrame) -> DataFrame:
 
 
 def enrich_with_pricing(
-    demand: DataFrame, pricing: DataFrame, hot_key_rows: int | None = None, hot_pairs: DataFrame | None = None
+    demand: DataFrame,
+    pricing: DataFrame,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_pairs: DataFrame | None = None,
 ) -> DataFrame:
     """The clean demand table: every demand row, imputed, with its pair's pricing and a flag.
 
     has_pricing_data is true when the attached price_opt is not NULL, so a
     matched pair whose prices are all NULL is flagged false. Pricing is
     reduced to one row per pair first, so the join never multiplies demand
-    rows. By default adaptive execution splits hot pairs at run time; with
-    hot_key_rows set (for example DEFAULT_HOT_KEY_ROWS), pairs with at least
-    that many demand rows are found with a counting pass and salted; with
-    hot_pairs (a hot_keys table computed earlier) those pairs are salted
-    without a counting pass, which also works on a stream.
+    rows.
+
+    Pairs with at least hot_key_rows demand rows are found with a counting
+    pass over the two key columns and salted across tasks. Adaptive
+    execution cannot split them here: its skew-join rule needs both join
+    inputs to come straight from a shuffle, and the pricing side is
+    aggregated after its shuffle. hot_pairs (a hot_keys table computed
+    earlier) skips the counting pass, which is how a stream salts;
+    hot_key_rows None turns salting off.
     """
     imputed = impute_unknown(demand).drop("received_at")
     joined = salted_left_join(imputed, pricing_by_pair(pricing), list(KEY), hot_key_rows, hot_pairs)

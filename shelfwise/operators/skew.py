@@ -53,10 +53,9 @@ def salted_left_join(
     hot, when given, is a table from hot_keys (computed earlier, for example
     from stored history, which is how a stream gets one); otherwise the hot
     keys are counted from left when min_rows is set. With neither, no
-    counting pass is made and the plain join relies on adaptive execution,
-    which measures the shuffle at run time and splits oversized left
-    partitions, copying the matching right partition to each piece
-    (spark.sql.adaptive.skewJoin.enabled).
+    counting pass is made and the join is a plain one; adaptive execution can
+    then split oversized left partitions only when both join inputs come
+    straight from a shuffle (spark.sql.adaptive.skewJoin.enabled).
     """
     if hot is None:
         if min_rows is None or left.isStreaming:

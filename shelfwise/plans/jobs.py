@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, features, marts, metrics, model, quality, split
+from shelfwise.operators.skew import DEFAULT_HOT_KEY_ROWS
 from shelfwise.sources.ingest import INGESTERS
 from shelfwise.sources.raw import DEMAND, INVENTORY, PRICING, RAW_TABLES, read_raw
 from shelfwise.sources.warehouse import Warehouse, publish_view
@@ -51,7 +52,7 @@ def run_ingest(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "
 
 
 def run_clean(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "parquet",
-              hot_key_rows: int | None = None) -> DataFrame:
+              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Impute, attach pair pricing, store the clean demand table and typed inventory and pricing.
 
     Also exports the clean table as CSV. Returns one coverage row: rows,

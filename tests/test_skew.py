@@ -29,3 +29,23 @@ def test_salt_buckets_cover_hot_key(spark):
     assert [r["label"] for r in rows if r["k"] is None] == [None]
     buckets = skew.hot_keys(left, ["k"], 100).collect()
     assert [(r["k"], r["_salt_buckets"]) for r in buckets] == [(1, 10)]
+
+
+def test_default_enrichment_salts_hot_pairs(spark, data_root):
+    source = f"{data_root}/odd"
+    demand, pricing = jobs.ingested(spark, source, DEMAND), jobs.ingested(spark, source, PRICING)
+    salted = cleaning.enrich_with_pricing(demand, pricing, hot_key_rows=50)
+    text = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in text
+    plain = cleaning.enrich_with_pricing(demand, pricing, hot_key_rows=None)
+    assert "_salt" not in plain._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_clean_job_counts_agree_with_and_without_salting(spark, data_root, scratch):
+    from shelfwise.sources.warehouse import Warehouse
+
+    source = f"{data_root}/odd"
+    salted = jobs.run_clean(spark, source, Warehouse(spark, f"{scratch}/salted_wh"), hot_key_rows=50).first()
+    plain = jobs.run_clean(spark, source, Warehouse(spark, f"{scratch}/plain_wh"), hot_key_rows=None).first()
+    assert salted == plain
+    assert salted["seasonality_filled"] > 0 and salted["rows_without_pricing"] > 0
