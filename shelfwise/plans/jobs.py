@@ -116,9 +116,9 @@ def run_marts(spark: SparkSession, wh: Warehouse) -> MartRun:
     stg_d = publish_view(marts.stg_demand(wh.read(CLEAN)), "stg_demand_forecasting")
     stg_i = publish_view(marts.stg_inventory(wh.read(INVENTORY)), "stg_inventory_monitoring")
     stg_p = publish_view(marts.stg_pricing(wh.read(PRICING)), "stg_pricing_optimization")
-    wh.write(marts.weekly_sales(stg_d), WEEKLY)
-    wh.write(marts.monthly_sales(stg_d), MONTHLY)
-    wh.write(marts.product_store_overview(stg_d, stg_i, stg_p), OVERVIEW)
+    wh.write(marts.weekly_sales(stg_d), WEEKLY, rebalance=False)
+    wh.write(marts.monthly_sales(stg_d), MONTHLY, rebalance=False)
+    wh.write(marts.product_store_overview(stg_d, stg_i, stg_p), OVERVIEW, rebalance=False)
     wh.write(features.demand_features(stg_d), FEATURES)
     stored = {m: wh.read(m) for m in (WEEKLY, MONTHLY, OVERVIEW, FEATURES)}
     rows = quality.data_tests(stored).collect()

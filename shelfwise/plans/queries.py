@@ -52,9 +52,9 @@ def _split(spark: SparkSession, data_dir: str):
     return split.time_split(_features(spark, data_dir))
 
 
-def _stored(spark: SparkSession, data_dir: str, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, df: DataFrame, name: str, rebalance: bool = True) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
-    wh.write(df, name, partition_by)
+    wh.write(df, name, rebalance=rebalance)
     return wh.read(name, df.columns)
 
 
@@ -160,12 +160,12 @@ def stg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales mart, stored whole as agg_weekly_sales."""
-    return _stored(spark, data_dir, marts.weekly_sales(_clean(spark, data_dir)), jobs.WEEKLY)
+    return _stored(spark, data_dir, marts.weekly_sales(_clean(spark, data_dir)), jobs.WEEKLY, rebalance=False)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales mart with the dominant trend, stored whole as agg_monthly_sales."""
-    return _stored(spark, data_dir, marts.monthly_sales(_clean(spark, data_dir)), jobs.MONTHLY)
+    return _stored(spark, data_dir, marts.monthly_sales(_clean(spark, data_dir)), jobs.MONTHLY, rebalance=False)
 
 
 def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def product_store_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     pricing = _typed(spark, data_dir, PRICING)
     summary = marts.demand_summary_from_sources(_typed(spark, data_dir, DEMAND), pricing)
     overview = marts.attach_position(summary, _typed(spark, data_dir, INVENTORY), pricing)
-    return _stored(spark, data_dir, overview, jobs.OVERVIEW)
+    return _stored(spark, data_dir, overview, jobs.OVERVIEW, rebalance=False)
 
 
 # Checks.

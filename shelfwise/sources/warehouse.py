@@ -46,15 +46,20 @@ class Warehouse:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, **counts) -> int:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              rebalance: bool = True, **counts) -> int:
         """Replace the table whole and return the number of rows written.
 
-        Extra keyword arguments name boolean columns to count on the way
-        (name=condition); their counts are in self.last_counts afterwards.
+        With rebalance, a small output is evened out first (see
+        balanced_for_write); pass False for output that an aggregation has
+        just shuffled. Extra keyword arguments name boolean columns to count
+        on the way (name=condition); their counts are in self.last_counts
+        afterwards.
         """
         obs = Observation(f"write_{name}")
         extra = [F.count_if(cond).alias(key) for key, cond in counts.items()]
-        observed = balanced_for_write(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
+        shaped = balanced_for_write(df, partition_by) if rebalance else df
+        observed = shaped.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
