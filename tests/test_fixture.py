@@ -173,3 +173,18 @@ def test_data_tests_catch_failures(spark, clean, tables):
         marts_by_name["mart_product_store_overview"].limit(1))
     results = {r["test_name"]: r["failures"] for r in quality.data_tests(doubled).collect()}
     assert results["unique.mart_product_store_overview.product_id_store_id"] == 1
+
+
+def test_report_markdown_formats_shares():
+    rows = [
+        {"table_name": DEMAND, "check": "rows", "column_name": None, "value": 10000, "share": None, "low": None, "high": None},
+        {"table_name": DEMAND, "check": "null", "column_name": "seasonality_factors", "value": 3315, "share": 0.3315,
+         "low": None, "high": None},
+        {"table_name": DEMAND, "check": "date_range", "column_name": "date", "value": None, "share": None,
+         "low": D(2024, 1, 1), "high": D(2024, 12, 30)},
+    ]
+    text = quality.quality_report_markdown(rows, notes=["Labels imputed as Unknown."])
+    assert "- null seasonality_factors: 3315 (33.1%)" in text
+    assert "- rows: 10000" in text
+    assert "2024-01-01 to 2024-12-30" in text
+    assert text.rstrip().endswith("- Labels imputed as Unknown.")
