@@ -9,6 +9,24 @@
     python -m shelfwise train   --warehouse DIR [--trees 300]
     python -m shelfwise score   --warehouse DIR
 
+Streaming jobs read delivery files from a landing folder and keep their
+progress in a checkpoint folder; with --interval they keep running,
+otherwise they process what has been delivered and stop:
+
+    python -m shelfwise stream-ingest   --landing DIR --warehouse DIR --checkpoint DIR
+    python -m shelfwise stream-clean    --landing DIR --warehouse DIR --checkpoint DIR
+    python -m shelfwise stream-weekly   --landing DIR --warehouse DIR --checkpoint DIR
+    python -m shelfwise stream-monthly  --landing DIR --warehouse DIR --checkpoint DIR
+    python -m shelfwise stream-overview --landing DIR --warehouse DIR --checkpoint DIR
+    python -m shelfwise stream-profile  --landing DIR --warehouse DIR --checkpoint DIR
+
+The clean, weekly, monthly and overview streams read typed pricing (and
+inventory) from the warehouse, as stored by the ingest or clean job. A
+streaming mart keeps its own running totals from the first delivery on and
+writes the groups it changes in the same layout as the batch marts job; start
+it on a landing folder that holds every delivery, not on top of a batch
+build.
+
 --format csv reads raw CSV folders instead of Parquet. Without --master the
 session comes from spark-submit. The marts job exits with status 1 when a
 data test finds violations (after the marts are stored).
@@ -28,7 +46,11 @@ from shelfwise.sources.warehouse import Warehouse
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shelfwise", description="Retail demand analytics jobs on Spark")
-    parser.add_argument("job", choices=["ingest", "clean", "quality", "marts", "encode", "split", "train", "score"])
+    streams = ["stream-ingest", "stream-clean", "stream-weekly", "stream-monthly", "stream-overview", "stream-profile"]
+    parser.add_argument("job", choices=["ingest", "clean", "quality", "marts", "encode", "split", "train", "score", *streams])
+    parser.add_argument("--landing", help="folder where demand delivery files land (streaming jobs)")
+    parser.add_argument("--checkpoint", help="folder for a streaming job's progress")
+    parser.add_argument("--interval", default=None, help="run a streaming job continuously, e.g. '1 minute'")
     parser.add_argument("--source", help="folder holding the raw tables")
     parser.add_argument("--warehouse", required=True, help="folder for stored tables")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -44,6 +66,12 @@ def main(argv: list[str] | None = None) -> int:
     needs_source = {"ingest", "clean", "quality"}
     if args.job in needs_source and not args.source:
         parser.error(f"{args.job} needs --source")
+    if args.job in streams:
+        if not (args.landing and args.checkpoint):
+            parser.error(f"{args.job} needs --landing and --checkpoint")
+        run_stream(spark, args, wh)
+        spark.stop()
+        return 0
 
     status = 0
     if args.job == "ingest":
@@ -70,5 +98,30 @@ def main(argv: list[str] | None = None) -> int:
     return status
 
 
+def run_stream(spark, args, wh: Warehouse) -> None:
+    from shelfwise.streaming import demand_stream as S
+
+    settings = S.StreamSettings(interval=args.interval)
+    job = args.job.removeprefix("stream-")
+    if job == "ingest":
+        query = S.stream_ingest(spark, args.landing, wh.path("demand_forecasting"), args.checkpoint, settings)
+    elif job == "clean":
+        query = S.stream_clean(spark, args.landing, wh.read("pricing_optimization"), wh.path(jobs.CLEAN),
+                               args.checkpoint, settings)
+    elif job == "weekly":
+        query = S.stream_weekly_sales(spark, args.landing, wh.read("pricing_optimization"), wh.path(jobs.WEEKLY),
+                                      args.checkpoint, settings)
+    elif job == "monthly":
+        query = S.stream_monthly_sales(spark, args.landing, wh.read("pricing_optimization"), wh.path(jobs.MONTHLY),
+                                       args.checkpoint, settings)
+    elif job == "overview":
+        query = S.stream_overview(spark, args.landing, wh.read("inventory_monitoring"), wh.read("pricing_optimization"),
+                                  wh.path(jobs.OVERVIEW), args.checkpoint, settings)
+    else:
+        query = S.stream_null_profile(spark, args.landing, wh.path("demand_null_profile"), args.checkpoint, settings)
+    if args.interval is not None:
+        query.awaitTermination()
+
+
 if __name__ == "__main__":
     sys.exit(main())

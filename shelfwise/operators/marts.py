@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise import KEY
 from shelfwise.functions.calendar import month_key, week_key
@@ -45,6 +46,49 @@ OVERVIEW_COLUMNS = (
 )
 
 
+# Stored layouts. The weekly and monthly marts are partitioned by period and
+# the overview by a hash bucket of the pair, so that a streaming refresh can
+# rewrite only the partitions a batch of deliveries touches.
+WEEKLY_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()), T.StructField("store_id", T.LongType()),
+    T.StructField("sales_week", T.StringType()), T.StructField("week_start_approx", T.DateType()),
+    T.StructField("total_units", T.DoubleType()), T.StructField("avg_price", T.DoubleType()),
+    T.StructField("total_revenue", T.DoubleType()), T.StructField("promo_days", T.LongType()),
+])
+MONTHLY_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()), T.StructField("store_id", T.LongType()),
+    T.StructField("sales_month", T.StringType()), T.StructField("total_units", T.DoubleType()),
+    T.StructField("avg_price", T.DoubleType()), T.StructField("total_revenue", T.DoubleType()),
+    T.StructField("promo_days", T.LongType()), T.StructField("dominant_demand_trend", T.StringType()),
+])
+OVERVIEW_BUCKETS = 64
+BUCKET = "_bucket"
+
+
+def overview_bucket():
+    """The overview's storage bucket: a hash of the pair."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(OVERVIEW_BUCKETS)).cast("int")
+
+
+def overview_schema() -> T.StructType:
+    """The stored overview: its columns, then the bucket it is partitioned by."""
+    types = {
+        "product_id": T.LongType(), "store_id": T.LongType(), "promo_days": T.LongType(),
+        "rows_with_pricing_data": T.LongType(), "total_demand_rows": T.LongType(),
+        "has_inventory_data": T.BooleanType(), "has_pricing_summary_data": T.BooleanType(),
+    }
+    fields = [T.StructField(c, types.get(c, T.DoubleType())) for c in OVERVIEW_COLUMNS]
+    return T.StructType([*fields, T.StructField(BUCKET, T.IntegerType())])
+
+
+# Stored layout per mart: partition column and read schema.
+STORED_LAYOUT = {
+    "agg_weekly_sales": ("sales_week", WEEKLY_SCHEMA),
+    "agg_monthly_sales": ("sales_month", MONTHLY_SCHEMA),
+    "mart_product_store_overview": (BUCKET, None),
+}
+
+
 # Staging: fixed column lists over the stored clean tables.
 
 def stg_demand(clean: DataFrame) -> DataFrame:

@@ -32,6 +32,22 @@ TEST = "test"
 MODEL = "demand_model"
 
 
+def store_mart(wh: Warehouse, df: DataFrame, name: str) -> int:
+    """Replace a mart whole in its stored layout (see marts.STORED_LAYOUT); returns rows written."""
+    partition_col, _ = marts.STORED_LAYOUT[name]
+    if partition_col == marts.BUCKET:
+        df = df.withColumn(marts.BUCKET, marts.overview_bucket())
+    return wh.write(df, name, partition_by=[partition_col])
+
+
+def read_mart(wh: Warehouse, name: str) -> DataFrame:
+    """A stored mart with its declared column types and order."""
+    _, schema = marts.STORED_LAYOUT[name]
+    schema = schema or marts.overview_schema()
+    columns = [c for c in schema.fieldNames() if c != marts.BUCKET]
+    return wh.read(name, columns, schema=schema)
+
+
 def ingested(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """A raw table read from source_dir and parsed into its typed form."""
     return INGESTERS[table](read_raw(spark, source_dir, table, fmt))
@@ -116,11 +132,12 @@ def run_marts(spark: SparkSession, wh: Warehouse) -> MartRun:
     stg_d = publish_view(marts.stg_demand(wh.read(CLEAN)), "stg_demand_forecasting")
     stg_i = publish_view(marts.stg_inventory(wh.read(INVENTORY)), "stg_inventory_monitoring")
     stg_p = publish_view(marts.stg_pricing(wh.read(PRICING)), "stg_pricing_optimization")
-    wh.write(marts.weekly_sales(stg_d), WEEKLY, rebalance=False)
-    wh.write(marts.monthly_sales(stg_d), MONTHLY, rebalance=False)
-    wh.write(marts.product_store_overview(stg_d, stg_i, stg_p), OVERVIEW, rebalance=False)
+    store_mart(wh, marts.weekly_sales(stg_d), WEEKLY)
+    store_mart(wh, marts.monthly_sales(stg_d), MONTHLY)
+    store_mart(wh, marts.product_store_overview(stg_d, stg_i, stg_p), OVERVIEW)
     wh.write(features.demand_features(stg_d), FEATURES)
-    stored = {m: wh.read(m) for m in (WEEKLY, MONTHLY, OVERVIEW, FEATURES)}
+    stored = {m: read_mart(wh, m) for m in (WEEKLY, MONTHLY, OVERVIEW)}
+    stored[FEATURES] = wh.read(FEATURES)
     rows = quality.data_tests(stored).collect()
     failed = any(r["failures"] for r in rows)
     if failed:

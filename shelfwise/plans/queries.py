@@ -58,6 +58,12 @@ def _stored(spark: SparkSession, data_dir: str, df: DataFrame, name: str, rebala
     return wh.read(name, df.columns)
 
 
+def _stored_mart(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    jobs.store_mart(wh, df, name)
+    return jobs.read_mart(wh, name)
+
+
 # Ingestion and parsing.
 
 def ingest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +166,12 @@ def stg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales mart, stored whole as agg_weekly_sales."""
-    return _stored(spark, data_dir, marts.weekly_sales(_clean(spark, data_dir)), jobs.WEEKLY, rebalance=False)
+    return _stored_mart(spark, data_dir, marts.weekly_sales(_clean(spark, data_dir)), jobs.WEEKLY)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales mart with the dominant trend, stored whole as agg_monthly_sales."""
-    return _stored(spark, data_dir, marts.monthly_sales(_clean(spark, data_dir)), jobs.MONTHLY, rebalance=False)
+    return _stored_mart(spark, data_dir, marts.monthly_sales(_clean(spark, data_dir)), jobs.MONTHLY)
 
 
 def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +194,7 @@ def product_store_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     pricing = _typed(spark, data_dir, PRICING)
     summary = marts.demand_summary_from_sources(_typed(spark, data_dir, DEMAND), pricing)
     overview = marts.attach_position(summary, _typed(spark, data_dir, INVENTORY), pricing)
-    return _stored(spark, data_dir, overview, jobs.OVERVIEW, rebalance=False)
+    return _stored_mart(spark, data_dir, overview, jobs.OVERVIEW)
 
 
 # Checks.

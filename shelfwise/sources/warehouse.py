@@ -23,10 +23,19 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def balanced_for_write(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """df with a rebalance hint when it is small: adaptive execution then picks even partitions."""
-    if df.isStreaming or estimated_bytes(df) > REBALANCE_BELOW_BYTES:
+    """df with a rebalance hint where it pays: adaptive execution then picks even partitions.
+
+    A partitioned table is always rebalanced by its partition columns, so
+    each partition gets a few files rather than one per task; an
+    unpartitioned one only when it is small.
+    """
+    if df.isStreaming:
+        return df
+    if partition_by:
+        return df.hint("rebalance", *partition_by)
+    if estimated_bytes(df) > REBALANCE_BELOW_BYTES:
         return df
-    return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+    return df.hint("rebalance")
 
 
 class Warehouse:
@@ -80,9 +89,14 @@ class Warehouse:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def read(self, name: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-        """Read a stored table; with columns, in that order (partition columns come last otherwise)."""
-        df = self.spark.read.parquet(self.path(name))
+    def read(self, name: str, columns: list[str] | tuple[str, ...] | None = None, schema=None) -> DataFrame:
+        """Read a stored table; with columns, in that order (partition columns come last otherwise).
+
+        A schema fixes the column types, partition columns included, instead
+        of inferring them from folder names.
+        """
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(self.path(name))
         return df.select(*columns) if columns else df
 
     def export_csv(self, df: DataFrame, name: str) -> str:

@@ -31,3 +31,27 @@ def test_jobs_from_the_command_line(spark, scratch):
     assert "not_null.fct_demand_features.date" in done.stdout
     assert spark.read.parquet(f"{warehouse}/mart_product_store_overview").count() == 6
     assert os.path.isdir(f"{warehouse}/export/demand_forecasting_clean")
+
+
+def test_streaming_job_from_the_command_line(spark, scratch, data_root):
+    warehouse = f"{scratch}/cli_stream_warehouse"
+    done = run_cli("ingest", "--source", f"{data_root}/sf0.001", "--warehouse", warehouse)
+    assert done.returncode == 0, done.stderr[-2000:]
+    landing = f"{scratch}/cli_landing"
+    os.makedirs(landing, exist_ok=True)
+    os.link(f"{data_root}/sf0.001/demand_forecasting.parquet", f"{landing}/delivery-0.parquet")
+    done = run_cli("stream-weekly", "--landing", landing, "--warehouse", warehouse,
+                   "--checkpoint", f"{scratch}/cli_checkpoint")
+    assert done.returncode == 0, done.stderr[-2000:]
+    from shelfwise.operators import marts
+    from shelfwise.plans import jobs
+    from shelfwise.sources.raw import DEMAND, PRICING
+    from tests.compare import mismatches, rows_of
+
+    got = spark.read.schema(marts.WEEKLY_SCHEMA).parquet(f"{warehouse}/agg_weekly_sales")
+    source = f"{data_root}/sf0.001"
+    clean = jobs.ingested(spark, source, DEMAND)
+    from shelfwise.operators import cleaning
+
+    expected = marts.weekly_sales(cleaning.enrich_with_pricing(clean, jobs.ingested(spark, source, PRICING)))
+    assert mismatches(rows_of(got.select(*marts.WEEKLY_SCHEMA.fieldNames())), rows_of(expected)) == []
