@@ -100,9 +100,20 @@ class Warehouse:
         return df.select(*columns) if columns else df
 
     def export_csv(self, df: DataFrame, name: str) -> str:
-        """Write df as CSV with a header row and no row index; returns the folder of part files."""
+        """Write df as CSV with a header row and no row index; returns the folder of part files.
+
+        Text is written byte for byte: Spark's CSV writer trims surrounding
+        blanks unless told not to, and labels such as ' Holiday ' must survive.
+        """
         target = self.path(f"export/{name}")
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
+        (
+            df.write.mode("overwrite")
+            .option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(target)
+        )
         return target
 
 

@@ -49,3 +49,4 @@ def test_clean_job_counts_agree_with_and_without_salting(spark, data_root, scrat
     plain = jobs.run_clean(spark, source, Warehouse(spark, f"{scratch}/plain_wh"), hot_key_rows=None).first()
     assert salted == plain
     assert salted["seasonality_filled"] > 0 and salted["rows_without_pricing"] > 0
+
