@@ -199,6 +199,13 @@ def product_store_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Checks.
 
+def quality_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Markdown data-quality report of the ingested tables, one row per line."""
+    findings = quality.quality_findings({t: _typed(spark, data_dir, t) for t in RAW_TABLES}).collect()
+    text = quality.quality_report_markdown(findings)
+    return spark.createDataFrame(list(enumerate(text.splitlines(), start=1)), "line int, text string")
+
+
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-store pairs occurring more than once in raw inventory or pricing."""
     return quality.duplicate_pairs({t: _raw(spark, data_dir, t) for t in (INVENTORY, PRICING)})
