@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .graph import components
@@ -132,43 +133,47 @@ def _links_between(distinct: DataFrame, texts: DataFrame, settings: NearDuplicat
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(_named(profiles, "a"), "a").join(_named(profiles, "b"), "b").where(_similar_sketches(settings))
-        pairs = stored(pairs.select("a", "b"))
+        pairs = stored(pairs.select("a", "b"), narrow=True)
         full = pairs.join(_named(sets, "b"), "b").join(_named(sets, "a"), "a")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - common
-        return stored(full.where(common * 100 >= union * settings.percent).select("a", "b"))
+        return stored(full.where(common * 100 >= union * settings.percent).select("a", "b"), narrow=True)
 
     links = confirmed(shared.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct())
-    total = None
-    for turn in range(1, 9):
-        mixed = _mixed_buckets(shared.drop("center"), components(links))
-        rows, work = mixed.agg(F.count("*"), F.sum(F.col("minor") * 1.0)).first()
-        total = total or shared.count()
-        if not rows:
+    total, before = shared.count(), float("inf")
+    for turn in count(1):
+        found = components(links)
+        links = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        mixed, work = _mixed_buckets(shared.drop("center"), found)
+        if not work:
             return links
-        if work <= 8.0 * total:
+        if work <= 2 * total or work > before / 2:
             break
+        before = work
         # Too many pairs remain: let another member of each bucket gather its copies first.
         chosen = mixed.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket", F.lit(turn))).alias("c"))
-        fresh = mixed.join(stored(chosen), "bucket").where("component <> c.component").select(F.col("c.id").alias("a"), F.col("id").alias("b"))
-        links = stored(links.unionByName(confirmed(fresh.distinct())))
+        fresh = mixed.join(stored(chosen, narrow=True), "bucket").where("component <> c.component").select(F.col("c.id").alias("a"), F.col("id").alias("b"))
+        links = links.unionByName(confirmed(fresh.distinct()))
     # Exactly the pairs that are left: members outside a bucket's largest component with all others.
     few = mixed.where("not major").select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
     rest = few.join(mixed.select("bucket", F.col("id").alias("b"), "component"), "bucket").where("a_component <> component")
     return links.unionByName(confirmed(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
 
 
-def _mixed_buckets(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of buckets that still hold several components.
+def _mixed_buckets(shared: DataFrame, found: DataFrame) -> tuple[DataFrame, int]:
+    """Members of buckets that still hold several components, and the pairs to look at among them.
 
-    `major` marks members of the bucket's largest component. `minor`, on the other members, is the
-    bucket's size: their sum is the number of pairs that a full comparison would have to look at.
+    `major` marks members of the bucket's largest component. Each of the others would have to be
+    compared with the whole bucket.
     """
     labelled = stored(shared.join(found.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
     parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("largest")).where("parts > 1")
-    joined = labelled.join(stored(buckets), "bucket").withColumn("major", F.col("component") == F.col("largest.component"))
-    return stored(joined.select("bucket", "id", "component", "major", F.when(~F.col("major"), F.col("size")).otherwise(0).alias("minor")))
+    joined = labelled.join(stored(buckets, narrow=True), "bucket").withColumn("major", F.col("component") == F.col("largest.component"))
+    seen = Observation()
+    joined = joined.observe(seen, F.sum(F.when(~F.col("major"), F.col("size")).otherwise(0)).alias("work"))
+    mixed = stored(joined.select("bucket", "id", "component", "major"), narrow=True)
+    return mixed, seen.get["work"] or 0
 
 
 def _named(frame: DataFrame, side: str) -> DataFrame:

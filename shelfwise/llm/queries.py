@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .language import identify, page_evidence
+from .mixing import mix_plan
 from .near_duplicates import NearDuplicateSettings, near_duplicates
+from .packing import pack
+from .personal_data import personal_data
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +20,34 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by word pairs: `doc_id`, `n_shingles`, `component_id`, `kept`."""
     found = near_duplicates(_table(spark, data_dir, "documents"), settings=NearDuplicateSettings(words=2))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches of documents of similar length within a budget of 65,536 padded tokens."""
+    return pack(_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with source weights 5, 2, 1 takes."""
+    return mix_plan(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, with its declared language and its source as evidence."""
+    docs = _table(spark, data_dir, "documents")
+    return identify(document_evidence(docs), docs).withColumnRenamed("id", "doc_id").drop("text_hash")
+
+
+def document_evidence(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with its markup, address and host as evidence."""
+    pages = identify(page_evidence(_table(spark, data_dir, "pages")), _table(spark, data_dir, "documents"))
+    return pages.withColumnRenamed("id", "page_id").drop("text_hash")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    return personal_data(_table(spark, data_dir, "documents")).drop("text_hash")

@@ -26,8 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a table once and read it back: later steps neither recompute it nor lose it with an executor."""
+def stored(frame: DataFrame, narrow: bool = False) -> DataFrame:
+    """Write a table once and read it back: later steps neither recompute it nor lose it with an executor.
+
+    `narrow` is for tables of a few numbers a row, which need a sixteenth of the usual partitions.
+    """
+    if narrow:
+        frame = frame.coalesce(max(1, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16))
     path = f"{shared_folder(frame.sparkSession)}/{uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
