@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .language import identify, page_evidence
+from .licenses import license_notices
 from .mixing import mix_plan
 from .near_duplicates import NearDuplicateSettings, near_duplicates
+from .neighbors import nearest_neighbors
 from .packing import pack
 from .personal_data import personal_data
+from .repeated_passages import without_repeated_passages
+from .token_lengths import default_vocabulary, length_histogram, token_lengths
+from .vector_duplicates import vector_duplicates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +56,29 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in each document."""
     return personal_data(_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def licenses_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents mention."""
+    return license_notices(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages that an earlier document, or the same one, already has."""
+    return without_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every embedding whose id is divisible by 20."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return vector_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of document lengths in tokens, with running sums for every context limit."""
+    return length_histogram(token_lengths(_table(spark, data_dir, "documents"), default_vocabulary()))
