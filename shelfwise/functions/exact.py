@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(28,8)"
 # Factors of a product or ratio: eight places, magnitude below 1e12, so a
-# product keeps thirteen places and a ratio seventeen.
+# product keeps thirteen places and a ratio seventeen. Larger values are
+# multiplied or divided as doubles.
 FACTOR_TYPE = "decimal(20,8)"
+PRODUCT_TYPE = "decimal(38,13)"
+RATIO_TYPE = "decimal(38,17)"
+DIFFERENCE_TYPE = "decimal(38,8)"
 MEAN_TYPE = "decimal(38,18)"
 
 
@@ -35,18 +39,23 @@ def exact_sum(c: Column | str) -> Column:
 
 
 def exact_product(a: Column | str, b: Column | str) -> Column:
-    """a × b as an exact decimal; NULL if either is NULL."""
-    return _col(a).cast(FACTOR_TYPE) * _col(b).cast(FACTOR_TYPE)
+    """a × b as a decimal, exact for factors below 1e12; NULL if either is NULL."""
+    a, b = _col(a), _col(b)
+    return F.coalesce((a.try_cast(FACTOR_TYPE) * b.try_cast(FACTOR_TYPE)).cast(PRODUCT_TYPE), (a * b).try_cast(PRODUCT_TYPE))
 
 
 def exact_ratio(numerator: Column, denominator: Column | str) -> Column:
-    """numerator / denominator as an exact decimal; NULL if either is NULL or the denominator is 0."""
-    return F.try_divide(numerator.cast(FACTOR_TYPE), _col(denominator).cast(FACTOR_TYPE))
+    """numerator / denominator as a decimal, exact below 1e12; NULL if either is NULL or the denominator is 0."""
+    denominator = _col(denominator)
+    exact = F.try_divide(numerator.try_cast(FACTOR_TYPE), denominator.try_cast(FACTOR_TYPE))
+    rough = F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return F.coalesce(exact.try_cast(RATIO_TYPE), rough.try_cast(RATIO_TYPE))
 
 
 def exact_difference(a: Column | str, b: Column | str) -> Column:
-    """a − b as an exact decimal."""
-    return _col(a).cast(FACTOR_TYPE) - _col(b).cast(FACTOR_TYPE)
+    """a − b as a decimal, exact below 1e12."""
+    a, b = _col(a), _col(b)
+    return F.coalesce((a.try_cast(FACTOR_TYPE) - b.try_cast(FACTOR_TYPE)).cast(DIFFERENCE_TYPE), (a - b).try_cast(DIFFERENCE_TYPE))
 
 
 def exact_product_sum(a: Column | str, b: Column | str) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import merge_single_rows
 
-# Theta sketch size (log2 of nominal entries): exact up to 2^16 distinct
-# values, then about 0.4% relative standard error.
-THETA_LG_ENTRIES = 16
+# Theta sketch size (log2 of nominal entries): exact up to 2^20 distinct
+# values; beyond, a difference that holds 1% of them has about 1% relative
+# standard error. A sketch takes up to 16 MB.
+THETA_LG_ENTRIES = 20
 # HLL sketch size (log2 of buckets): about 0.8% relative standard error.
 HLL_LG_K = 14
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import KEY
-from shelfwise.functions.exact import exact_mean
 from shelfwise.operators.skew import DEFAULT_HOT_KEY_ROWS, salted_left_join
 
 IMPUTED_LABELS = ("seasonality_factors", "external_factors")
@@ -40,9 +39,9 @@ def pricing_by_pair(pricing: DataFrame) -> DataFrame:
         pricing.where(F.col("product_id").isNotNull() & F.col("store_id").isNotNull())
         .groupBy(*KEY)
         .agg(
-            exact_mean("price").alias("price_opt"),
-            exact_mean("competitor_prices").alias("competitor_prices"),
-            exact_mean("elasticity_index").alias("elasticity_index"),
+            F.avg("price").alias("price_opt"),
+            F.avg("competitor_prices").alias("competitor_prices"),
+            F.avg("elasticity_index").alias("elasticity_index"),
         )
     )
 

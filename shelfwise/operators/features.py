@@ -74,45 +74,19 @@ def one_hot_vocabulary(features: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
     )
 
 
-def fit_one_hot(features: DataFrame, columns=LABEL_COLUMNS, max_values: int = 1000) -> dict[str, list[tuple[str, str]]]:
-    """The vocabulary per label column as (value, indicator column name) pairs, in position order.
+def one_hot_encode(features: DataFrame, vocabulary: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
+    """Replace the label columns by `indicators`: the indicators that are 1, all others being 0.
 
-    Only the vocabulary reaches the driver, and its size is checked first.
-    Indicator names that differ only in case cannot be stored side by side,
-    so the first of them in binary order keeps its name and each later one
-    gets a '__<n>' suffix, n counting from 2.
+    The vocabulary (see one_hot_vocabulary) stays a table and may be of any
+    size. Each row gets the names of its indicators, at most one for each label
+    column, in the order of the columns; a NULL or unseen value has none.
     """
-    vocab = one_hot_vocabulary(features, columns)
-    sizes = {
-        r["source_column"]: r["n"]
-        for r in vocab.groupBy("source_column").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    too_big = {c: n for c, n in sizes.items() if n > max_values}
-    if too_big:
-        raise ValueError(f"one-hot vocabulary too large: {too_big}; raise max_values or pass a fixed vocabulary")
-    rows = sorted(vocab.collect(), key=lambda r: (r["source_column"], r["position"]))
-    out: dict[str, list[tuple[str, str]]] = {c: [] for c in columns}
-    seen: dict[str, int] = {}
-    for r in rows:
-        folded = r["indicator_name"].lower()
-        seen[folded] = seen.get(folded, 0) + 1
-        name = r["indicator_name"] if seen[folded] == 1 else f"{r['indicator_name']}__{seen[folded]}"
-        out[r["source_column"]].append((r["value"], name))
-    return out
-
-
-def one_hot_encode(features: DataFrame, vocabulary: dict[str, list[tuple[str, str]]]) -> DataFrame:
-    """Replace each label column by one 0/1 indicator per vocabulary value, appended last.
-
-    A NULL or unseen value is 0 in every indicator of its column.
-    """
-    kept = [c for c in features.columns if c not in vocabulary]
-    indicators = [
-        F.when(F.col(col) == F.lit(value), F.lit(1)).otherwise(F.lit(0)).cast("int").alias(name)
-        for col, pairs in vocabulary.items()
-        for value, name in pairs
-    ]
-    return features.select(*[F.col(c) for c in kept], *indicators)
+    out = features
+    for column in columns:
+        names = vocabulary.where(F.col("source_column") == column)
+        out = out.join(names.select(F.col("value").alias(column), F.col("indicator_name").alias(f"_{column}")), column, "left")
+    kept = [c for c in features.columns if c not in columns]
+    return out.select(*kept, F.array_compact(F.array(*[F.col(f"_{c}") for c in columns])).alias("indicators"))
 
 
 def select_features(features: DataFrame) -> list[tuple[str, str]]:

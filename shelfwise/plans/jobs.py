@@ -27,6 +27,7 @@ MONTHLY = "agg_monthly_sales"
 OVERVIEW = "mart_product_store_overview"
 FEATURES = "fct_demand_features"
 ENCODED = "fct_demand_features_encoded"
+VOCABULARY = "one_hot_vocabulary"
 TRAIN = "train"
 TEST = "test"
 MODEL = "demand_model"
@@ -111,9 +112,7 @@ def run_quality_report(spark: SparkSession, source_dir: str, wh: Warehouse, fmt:
     findings = quality.quality_findings({t: wh.read(t) for t in RAW_TABLES})
     rows = findings.collect()
     report = quality.quality_report_markdown(rows, notes)
-    spark.createDataFrame([(report,)], "value string").coalesce(1).write.mode("overwrite").text(
-        wh.path("data_quality_report")
-    )
+    spark.createDataFrame([(report,)], "value string").coalesce(1).write.text(wh.new_version("data_quality_report"))
     return spark.createDataFrame(rows, findings.schema)
 
 
@@ -145,11 +144,17 @@ def run_marts(spark: SparkSession, wh: Warehouse) -> MartRun:
     return MartRun(spark.createDataFrame(rows, "test_name string, failures bigint"), failed)
 
 
-def run_encode(spark: SparkSession, wh: Warehouse, max_values: int = 1000) -> DataFrame:
-    """Store the feature table with its four label columns replaced by 0/1 indicator columns."""
+def run_features(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "parquet") -> int:
+    """Store the feature table alone, from raw demand and pricing; returns rows written."""
+    demand, pricing = (ingested(spark, source_dir, t, fmt) for t in (DEMAND, PRICING))
+    return wh.write(features.demand_features(cleaning.enrich_with_pricing(demand, pricing)), FEATURES)
+
+
+def run_encode(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Store the feature table with its four label columns one-hot encoded, and the vocabulary."""
     feats = wh.read(FEATURES)
-    vocabulary = features.fit_one_hot(feats, max_values=max_values)
-    wh.write(features.one_hot_encode(feats, vocabulary), ENCODED)
+    wh.write(features.one_hot_vocabulary(feats), VOCABULARY)
+    wh.write(features.one_hot_encode(feats, wh.read(VOCABULARY)), ENCODED)
     return wh.read(ENCODED)
 
 
@@ -202,7 +207,8 @@ def run_training(spark: SparkSession, wh: Warehouse, settings: model.ModelSettin
     """Fit on train, save the model, score test, and report metrics and the split-count ranking."""
     train, test = read_split(wh)
     fitted = model.train_demand_model(train, settings)
-    path = model.save_model(fitted, wh.path(MODEL))
+    path = model.save_model(fitted, wh.new_version(MODEL))
+    wh.complete(path)
     scored = model.predict_demand(fitted, test.where(F.col(features.LABEL).isNotNull()))
     rows = metrics.forecast_error_metrics(scored).select("metric", "value").collect()
     return TrainingRun(

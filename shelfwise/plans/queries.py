@@ -9,6 +9,7 @@ and return the stored rows read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,24 @@ from shelfwise.functions.text import parse_iso_date, parse_number, yes_no_flag
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse folder for tables built from data_dir."""
+    """The warehouse folder for tables built from data_dir.
+
+    It is named after the full path and the state of the raw tables, so other
+    folders and changed input get a warehouse of their own.
+    """
     apply_settings(spark)
     name = os.path.basename(data_dir.rstrip("/")) or "data"
-    return Warehouse(spark, f"{warehouse_root(spark)}/{name}")
+    return Warehouse(spark, f"{warehouse_root(spark)}/{name}-{_input_version(spark, data_dir)}")
+
+
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    state = [data_dir.rstrip("/")]
+    for table in RAW_TABLES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            state += [table, str(fs.getContentSummary(path).getLength()), str(fs.getFileStatus(path).getModificationTime())]
+    return hashlib.sha256("|".join(state).encode()).hexdigest()[:12]
 
 
 def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,6 +59,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.enrich_with_pricing(_typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING))
 
 
+def _unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed demand rows for marts that need no pricing."""
+    return cleaning.impute_unknown(_typed(spark, data_dir, DEMAND))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.demand_features(_clean(spark, data_dir))
 
@@ -166,12 +186,12 @@ def stg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales mart, stored whole as agg_weekly_sales."""
-    return _stored_mart(spark, data_dir, marts.weekly_sales(_clean(spark, data_dir)), jobs.WEEKLY)
+    return _stored_mart(spark, data_dir, marts.weekly_sales(_unpriced(spark, data_dir)), jobs.WEEKLY)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales mart with the dominant trend, stored whole as agg_monthly_sales."""
-    return _stored_mart(spark, data_dir, marts.monthly_sales(_clean(spark, data_dir)), jobs.MONTHLY)
+    return _stored_mart(spark, data_dir, marts.monthly_sales(_unpriced(spark, data_dir)), jobs.MONTHLY)
 
 
 def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +260,8 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's inputs, each marked numeric or categorical, in feature-table order."""
-    return features.feature_list(spark, _features(spark, data_dir))
+    clean = cleaning.enrich_with_pricing(_typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING), hot_key_rows=None)
+    return features.feature_list(spark, features.demand_features(clean))
 
 
 def time_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,46 +335,43 @@ def run_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_marts(spark, wh).tests
 
 
-def _marts_built(spark: SparkSession, data_dir: str) -> Warehouse:
+def _with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = warehouse_for(spark, data_dir)
-    jobs.run_clean(spark, data_dir, wh)
-    jobs.run_marts(spark, wh)
+    jobs.run_features(spark, data_dir, wh)
     return wh
 
 
 def run_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table with one 0/1 column per label value."""
-    return jobs.run_encode(spark, _marts_built(spark, data_dir))
+    """The stored feature table with its label columns one-hot encoded."""
+    return jobs.run_encode(spark, _with_features(spark, data_dir))
 
 
 def run_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored feature table at the 80% row position; a summary per side."""
-    return jobs.run_split(spark, _marts_built(spark, data_dir))
+    return jobs.run_split(spark, _with_features(spark, data_dir))
 
 
-# Trees fitted by the registered training query; the job's own default is the full model.
-QUERY_MODEL = model.ModelSettings(max_iter=20, step_size=0.1)
-
-
-def _trained(spark: SparkSession, data_dir: str) -> jobs.TrainingRun:
-    wh = _marts_built(spark, data_dir)
+def run_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and evaluate the full demand model; the four test metrics."""
+    wh = _with_features(spark, data_dir)
     jobs.run_split(spark, wh)
-    return jobs.run_training(spark, wh, QUERY_MODEL)
+    return jobs.run_training(spark, wh).metrics
 
 
-def run_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save and evaluate the demand model; the four test metrics."""
-    return _trained(spark, data_dir).metrics
+def _trained(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse with a model trained on this state of the input, training one if there is none."""
+    wh = warehouse_for(spark, data_dir)
+    if not wh.exists(jobs.MODEL):
+        run_training(spark, data_dir)
+    return wh
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trained model's features ranked by number of splits."""
-    return _trained(spark, data_dir).importance
+    """The saved model's features ranked by number of splits."""
+    wh = _trained(spark, data_dir)
+    return model.feature_importance(spark, model.load_model(spark, wh.path(jobs.MODEL)))
 
 
 def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every test row with the saved model, training it first if none is stored."""
-    wh = warehouse_for(spark, data_dir)
-    if not wh.exists(jobs.MODEL + "/metadata"):
-        _trained(spark, data_dir)
-    return jobs.score_demand(spark, wh)
+    """Score every test row with the saved model."""
+    return jobs.score_demand(spark, _trained(spark, data_dir))

@@ -38,9 +38,9 @@ pricing AS (
 ),
 pricing_pairs AS (
   SELECT product_id, store_id,
-    CAST(sum(CAST(price AS DECIMAL(28,8))) AS DOUBLE) / count(price) AS price_opt,
-    CAST(sum(CAST(competitor_prices AS DECIMAL(28,8))) AS DOUBLE) / count(competitor_prices) AS competitor_prices,
-    CAST(sum(CAST(elasticity_index AS DECIMAL(28,8))) AS DOUBLE) / count(elasticity_index) AS elasticity_index
+    avg(price) AS price_opt,
+    avg(competitor_prices) AS competitor_prices,
+    avg(elasticity_index) AS elasticity_index
   FROM pricing
   WHERE product_id IS NOT NULL AND store_id IS NOT NULL
   GROUP BY product_id, store_id

@@ -1,12 +1,17 @@
-"""Stored tables: Parquet folders under one root, replaced whole or by partition.
+"""Stored tables: versions in Parquet folders under one root.
 
-A write goes through Spark's file committer, so readers never see a partial
-table: files become visible only when the job commits. The rows written are
-counted with an observation on the write itself, not a second pass.
+Replacing a table writes a new version beside the old ones. Readers take the
+newest complete version, so they never see a partial table, several jobs can
+replace a table at the same time, and results that still read an older version
+stay readable. Old versions can be removed once nothing reads them. The rows
+written are counted with an observation on the write itself, not a second pass.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,18 +51,40 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.last_counts: dict[str, int] = {}
 
+    def _file(self, path: str):
+        """A path and its file system, which may be any that Spark can read."""
+        file = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return file, file.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self, name: str) -> list[str]:
+        """Folders of the complete versions of a table, oldest first."""
+        folder, fs = self._file(f"{self.root}/{name}")
+        if not fs.exists(folder):
+            return []
+        found = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith("v-"))
+        paths = [f"{self.root}/{name}/{v}" for v in found]
+        return [p for p in paths if fs.exists(self._file(f"{p}/_SUCCESS")[0])]
+
+    def new_version(self, name: str) -> str:
+        """A fresh folder for the next version; it counts once it holds a _SUCCESS file."""
+        return f"{self.root}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def complete(self, version: str) -> None:
+        """Mark a version complete that Spark's file committer did not write."""
+        file, fs = self._file(f"{version}/_SUCCESS")
+        fs.create(file, True).close()
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The newest version of a table, or the folder that a stream keeps it in."""
+        return (self.versions(name) or [f"{self.root}/{name}"])[-1]
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        file, fs = self._file(f"{self.path(name)}/_SUCCESS")
+        return fs.exists(file)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               rebalance: bool = True, **counts) -> int:
-        """Replace the table whole and return the number of rows written.
+        """Write a new version of the table and return the number of rows written.
 
         With rebalance, a small output is evened out first (see
         balanced_for_write); pass False for output that an aggregation has
@@ -69,23 +96,14 @@ class Warehouse:
         extra = [F.count_if(cond).alias(key) for key, cond in counts.items()]
         shaped = balanced_for_write(df, partition_by) if rebalance else df
         observed = shaped.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = observed.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self.new_version(name))
         metrics = obs.get
         self.last_counts = {key: int(metrics[key]) for key in counts}
         return int(metrics["rows"])
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions that df holds rows for; others stay as they are."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
-
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
@@ -105,10 +123,9 @@ class Warehouse:
         Text is written byte for byte: Spark's CSV writer trims surrounding
         blanks unless told not to, and labels such as ' Holiday ' must survive.
         """
-        target = self.path(f"export/{name}")
+        target = self.new_version(f"export/{name}")
         (
-            df.write.mode("overwrite")
-            .option("header", True)
+            df.write.option("header", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

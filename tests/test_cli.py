@@ -1,9 +1,11 @@
 """The command line runs the ingest, clean and marts jobs on CSV deliveries."""
 
 import os
+import shutil
 import subprocess
 import sys
 
+from shelfwise.sources.warehouse import Warehouse
 from tests.fixture_data import write_fixture
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -29,7 +31,7 @@ def test_jobs_from_the_command_line(spark, scratch):
     done = run_cli("marts", "--warehouse", warehouse)
     assert done.returncode == 1
     assert "not_null.fct_demand_features.date" in done.stdout
-    assert spark.read.parquet(f"{warehouse}/mart_product_store_overview").count() == 6
+    assert Warehouse(spark, warehouse).read("mart_product_store_overview").count() == 6
     assert os.path.isdir(f"{warehouse}/export/demand_forecasting_clean")
 
 
@@ -39,7 +41,7 @@ def test_streaming_job_from_the_command_line(spark, scratch, data_root):
     assert done.returncode == 0, done.stderr[-2000:]
     landing = f"{scratch}/cli_landing"
     os.makedirs(landing, exist_ok=True)
-    os.link(f"{data_root}/sf0.001/demand_forecasting.parquet", f"{landing}/delivery-0.parquet")
+    shutil.copyfile(f"{data_root}/sf0.001/demand_forecasting.parquet", f"{landing}/delivery-0.parquet")
     done = run_cli("stream-weekly", "--landing", landing, "--warehouse", warehouse,
                    "--checkpoint", f"{scratch}/cli_checkpoint")
     assert done.returncode == 0, done.stderr[-2000:]
@@ -48,7 +50,7 @@ def test_streaming_job_from_the_command_line(spark, scratch, data_root):
     from shelfwise.sources.raw import DEMAND, PRICING
     from tests.compare import mismatches, rows_of
 
-    got = spark.read.schema(marts.WEEKLY_SCHEMA).parquet(f"{warehouse}/agg_weekly_sales")
+    got = Warehouse(spark, warehouse).read("agg_weekly_sales", schema=marts.WEEKLY_SCHEMA)
     source = f"{data_root}/sf0.001"
     clean = jobs.ingested(spark, source, DEMAND)
     from shelfwise.operators import cleaning

@@ -121,13 +121,13 @@ def test_features(clean):
 
 def test_one_hot(clean):
     feats = features.demand_features(clean)
-    vocab = features.fit_one_hot(feats)
-    assert sum(len(v) for v in vocab.values()) == 11
+    vocab = features.one_hot_vocabulary(feats)
+    assert vocab.count() == 11
     encoded = features.one_hot_encode(feats, vocab)
-    assert len(encoded.columns) == 26
-    trend_cols = [name for _, name in vocab["demand_trend"]]
-    zero_rows = encoded.where(F.col("product_id") == 4).select(*trend_cols).collect()
-    assert all(sum(r) == 0 for r in zero_rows) and len(zero_rows) == 2
+    assert encoded.count() == feats.count() and len(encoded.columns) == len(feats.columns) - 3
+    names = {r["indicator_name"] for r in vocab.where("source_column = 'demand_trend'").collect()}
+    rows = encoded.where(F.col("product_id") == 4).collect()
+    assert len(rows) == 2 and all(not names & set(r["indicators"]) for r in rows)
 
 
 def test_split(clean):

@@ -1,6 +1,11 @@
 """Stored tables and exports read back as written."""
 
-from shelfwise.plans import jobs
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import functions as F
+
+from shelfwise.operators import cleaning, features, marts
+from shelfwise.plans import jobs, queries
 from shelfwise.sources.warehouse import Warehouse
 from tests.compare import mismatches, rows_of
 
@@ -17,3 +22,37 @@ def test_clean_export_reads_back_equal(spark, data_root, scratch):
         .csv(wh.path(f"export/{jobs.CLEAN}"))
     )
     assert mismatches(rows_of(exported), rows_of(stored)) == []
+
+
+def test_jobs_over_one_folder_run_at_the_same_time(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    first = queries.ingest_inventory(spark, source)
+    with ThreadPoolExecutor(3) as pool:
+        runs = [pool.submit(job, spark, source) for job in (queries.run_quality_report, queries.run_clean, queries.run_ingest)]
+        assert all(r.result().count() for r in runs)
+    assert first.count() == queries.ingest_inventory(spark, source).count()
+
+
+def test_folders_of_the_same_name_have_their_own_warehouse(spark, scratch):
+    assert queries.warehouse_for(spark, f"{scratch}/a/retail").root != queries.warehouse_for(spark, f"{scratch}/b/retail").root
+
+
+def test_encoding_and_split_need_no_inventory(spark, data_root, scratch):
+    source = f"{scratch}/no_inventory"
+    for table in ("demand_forecasting", "pricing_optimization"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").write.parquet(f"{source}/{table}.parquet")
+    encoded = queries.run_encode(spark, source)
+    assert encoded.count() == spark.read.parquet(f"{source}/demand_forecasting.parquet").count()
+    assert queries.run_split(spark, source).count() == 2
+
+
+def test_very_large_and_very_precise_numbers(spark):
+    demand = spark.createDataFrame(
+        [(1, "2024-01-01", 2, 3.0, 1e13, True, None, None, "Stable", "Regular", None)],
+        "product_id long, date string, store_id long, sales_quantity double, price double, promotions boolean, seasonality_factors string, external_factors string, demand_trend string, customer_segments string, received_at timestamp",
+    ).withColumn("date", F.to_date("date"))
+    pricing = spark.createDataFrame([(1, 2, 5.0, 4.0, 1.234567891234)], "product_id long, store_id long, price double, competitor_prices double, elasticity_index double")
+    clean = cleaning.enrich_with_pricing(demand, pricing)
+    assert clean.first()["elasticity_index"] == 1.234567891234
+    assert marts.weekly_sales(clean).first()["total_revenue"] == 3e13
+    assert features.demand_features(clean).first()["revenue"] == 3e13
