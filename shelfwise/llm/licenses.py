@@ -3,7 +3,7 @@
 Each line and each paragraph of a text is normalised to words and compared with the licence
 templates that its length allows: two sets of a and b bigrams cannot reach a coefficient t unless the
 smaller holds at least t / (2 - t) of the larger. Everything is one Spark SQL projection, so texts
-are never shuffled.
+are never shuffled. Bigrams that a text repeats count each time in its size, but once as common.
 """
 
 from __future__ import annotations
@@ -49,12 +49,13 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     fewest, most = min(len(g) for _, g in known) * ratio, max(len(g) for _, g in known) / ratio
     literal = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*[F.lit(g) for g in grams]).alias("grams")) for name, grams in known])
     clean = F.regexp_replace(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{N}\n]+", " ")
-    paragraphs = F.transform(F.split(clean, r"\n *\n"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
-    words = F.transform(F.array_distinct(F.concat(F.split(clean, "\n"), paragraphs)), lambda part: F.split(F.trim(part), " +"))
-    # A part may repeat bigrams, so only the lower bound holds for its number of words.
-    parts = docs.select("doc_id", F.explode(F.filter(words, lambda w: F.size(w) > fewest)).alias("words"))
-    pairs = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.concat_ws(" ", F.col("words")[i - 1], F.col("words")[i])))
-    sized = parts.where(F.size("words") > 1).select("doc_id", pairs.alias("pairs")).where(F.size("pairs").between(fewest, most))
+    lines = F.transform(F.split(clean, "\n"), lambda line: F.trim(line))
+    paragraphs = F.transform(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda p: F.trim(F.replace(p, F.lit("\n"), F.lit(" "))))
+    # Words are one space apart, so the spaces count the bigrams before any is made.
+    spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
+    sized = F.filter(F.array_distinct(F.concat(lines, paragraphs)), lambda part: spaces(part).between(max(1, fewest), most))
+    pair = lambda words: F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat(a, F.lit(" "), b))
+    sized = docs.select("doc_id", F.explode(F.transform(sized, lambda part: pair(F.split(part, " ")))).alias("pairs"))
     near = F.filter(literal, lambda t: (F.size(t["grams"]) >= F.size("pairs") * ratio) & (F.size("pairs") >= F.size(t["grams"]) * ratio))
     scored = F.transform(near, lambda t: F.struct(t["license"].alias("license"), (F.size(F.array_intersect("pairs", t["grams"])) * 2 / (F.size("pairs") + F.size(t["grams"]))).alias("dice")))
     found = sized.select("doc_id", F.inline(F.filter(scored, lambda s: s["dice"] >= least)))
