@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import sample, stored
 
 UNKNOWN = "und"
 BINS = 1 << 16
@@ -78,8 +78,8 @@ def identify(texts: DataFrame, labelled: DataFrame, settings: LanguageSettings |
     """
     settings = settings or LanguageSettings()
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") <= settings.train_chars)).select("text", F.lower("lang").alias("lang"))
-    sample = usable.orderBy(F.xxhash64("text"), "lang").limit(settings.train_rows).toPandas()
-    languages, model = letter_model(pa.array(sample["text"], pa.string()), list(sample["lang"]))
+    fitted = sample(usable, settings.train_rows)
+    languages, model = letter_model(pa.array(fitted["text"], pa.string()), list(fitted["lang"]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ class NearDuplicateSettings:
     rows: int = 4
     bits: int = 512
     deviations: float = 5.0
+    block_shingles: int = 1_000_000
     seed: int = 1
 
     @property
@@ -154,10 +156,45 @@ def _links_between(distinct: DataFrame, texts: DataFrame, settings: NearDuplicat
         chosen = mixed.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket", F.lit(turn))).alias("c"))
         fresh = mixed.join(stored(chosen, narrow=True), "bucket").where("component <> c.component").select(F.col("c.id").alias("a"), F.col("id").alias("b"))
         links = links.unionByName(confirmed(fresh.distinct()))
-    # Exactly the pairs that are left: members outside a bucket's largest component with all others.
-    few = mixed.where("not major").select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
-    rest = few.join(mixed.select("bucket", F.col("id").alias("b"), "component"), "bucket").where("a_component <> component")
-    return links.unionByName(confirmed(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+    families = components(shared.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")))
+    return links.unionByName(_links_in_families(mixed, families, distinct, sets, settings))
+
+
+def _links_in_families(mixed: DataFrame, families: DataFrame, distinct: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Links between the components that are left among members of mixed buckets.
+
+    Members that buckets connect form a family. Those outside its largest component are compared with
+    all of it, in blocks of a bounded number of shingles; only links leave a task, one for each member
+    and component at most.
+    """
+    rows = mixed.select("id", "component").distinct().join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id", "left")
+    rows = stored(rows.withColumn("family", F.coalesce("family", "id")).join(distinct.select("id", "n_shingles", "sketch"), "id").join(sets, "id"))
+    parts = rows.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    whole = parts.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.ceil(F.sum("size") / settings.block_shingles).alias("blocks"))
+    dealt = rows.join(stored(whole, narrow=True), "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    columns = ["family", "id", "component", "n_shingles", "sketch", "shingles"]
+    few = dealt.where("component <> largest").select(F.col("own").alias("left"), F.col("other").alias("right"), *columns)
+    every = stored(dealt.select(F.col("other").alias("left"), F.col("own").alias("right"), *columns))
+
+    def compare(few: pd.DataFrame, every: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(few) and len(every):
+            ids, components_, sizes = (every[c].to_numpy() for c in ("id", "component", "n_shingles"))
+            sketches = np.stack(every["sketch"])
+            for row in few.itertuples():
+                close = np.bitwise_count(sketches ^ row.sketch).sum(axis=1) <= settings.most_differing_bits
+                fits = np.minimum(sizes, row.n_shingles) * 100 >= np.maximum(sizes, row.n_shingles) * settings.percent
+                near = np.flatnonzero(close & fits & (components_ != row.component))
+                if not len(near):
+                    continue
+                shared = np.isin(np.concatenate([every["shingles"].iloc[i] for i in near]), row.shingles)
+                common = np.add.reduceat(shared, np.concatenate([[0], np.cumsum(sizes[near])[:-1]]), dtype=np.int64)
+                linked = near[common * 100 >= (sizes[near] + row.n_shingles - common) * settings.percent]
+                found += [(row.id, ids[i]) for i in linked[np.unique(components_[linked], return_index=True)[1]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    keys = ["family", "left", "right"]
+    return stored(few.groupBy(*keys).cogroup(every.groupBy(*keys)).applyInPandas(compare, "a long, b long"), narrow=True)
 
 
 def _mixed_buckets(shared: DataFrame, found: DataFrame) -> tuple[DataFrame, int]:

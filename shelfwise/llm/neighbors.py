@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import sample, stored
 from .vectors import matrix, usable
 
 
@@ -111,8 +111,8 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, count: int = 20, i
     total, longest = rows.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()
     if not total:
         return rows.selectExpr("id query_id", "1 rank", "id vec_id", "0D score")
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(settings.sample_rows).toPandas()
-    forest = grow(np.stack(sample["vector"]).astype(np.float64), float(np.sqrt(longest)), total, settings)
+    drawn = sample(rows, settings.sample_rows)
+    forest = grow(np.stack(drawn["vector"]).astype(np.float64), float(np.sqrt(longest)), total, settings)
     visits = max(1, int(np.ceil(settings.share * 2**forest.levels)))
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

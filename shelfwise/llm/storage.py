@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -36,3 +38,13 @@ def stored(frame: DataFrame, narrow: bool = False) -> DataFrame:
     path = f"{shared_folder(frame.sparkSession)}/{uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def sample(frame: DataFrame, rows: int, seed: int = 1) -> pd.DataFrame:
+    """At most `rows` rows, drawn evenly from the whole table, on the driver.
+
+    Tasks draw with a chance that follows from the number of rows, so together they never send much
+    more than is kept, however many they are.
+    """
+    chance = min(1.0, rows / max(1, frame.count()))
+    return frame.where(F.rand(seed) < F.lit(chance)).toPandas().head(rows)

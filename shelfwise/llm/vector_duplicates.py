@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .graph import components
-from .storage import stored
+from .storage import sample, stored
 from .vectors import matrix, usable
 
 
@@ -188,16 +188,16 @@ def _nearest(size: int, floor: float, block: int):
 
 def _audit(rows: DataFrame, floor: float, settings: VectorDuplicateSettings) -> DataFrame:
     """All close pairs of a bounded sample of centres, from a comparison with every other centre."""
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(settings.audit_rows).toPandas()
+    drawn = sample(rows, settings.audit_rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, units = sample["id"].to_numpy(), np.stack(sample["unit"])
+        own, units = drawn["id"].to_numpy(), np.stack(drawn["unit"])
         for batch in batches:
             ids, scores = batch.column(0).to_numpy(), matrix(batch.column(1)) @ units.T
             i, j = np.nonzero((scores >= floor) & (ids[:, None] != own))
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], own[j])), pa.array(np.maximum(ids[i], own[j])), pa.array(scores[i, j])], ["a", "b", "cosine"])
 
-    if sample.empty:
+    if drawn.empty:
         return rows.selectExpr("id a", "id b", "0D cosine")
     return rows.mapInArrow(scan, "a long, b long, cosine double").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
 
