@@ -42,7 +42,7 @@ class NearDuplicateSettings:
     rows: int = 4
     bits: int = 512
     deviations: float = 5.0
-    block_shingles: int = 1_000_000
+    block_shingles: int = 250_000
     seed: int = 1
 
     @property
@@ -135,11 +135,11 @@ def _links_between(distinct: DataFrame, texts: DataFrame, settings: NearDuplicat
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(_named(profiles, "a"), "a").join(_named(profiles, "b"), "b").where(_similar_sketches(settings))
-        pairs = stored(pairs.select("a", "b"), narrow=True)
+        pairs = stored(pairs.select("a", "b"))
         full = pairs.join(_named(sets, "b"), "b").join(_named(sets, "a"), "a")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - common
-        return stored(full.where(common * 100 >= union * settings.percent).select("a", "b"), narrow=True)
+        return stored(full.where(common * 100 >= union * settings.percent).select("a", "b"))
 
     links = confirmed(shared.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct())
     total, before = shared.count(), float("inf")
@@ -194,7 +194,7 @@ def _links_in_families(mixed: DataFrame, families: DataFrame, distinct: DataFram
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     keys = ["family", "left", "right"]
-    return stored(few.groupBy(*keys).cogroup(every.groupBy(*keys)).applyInPandas(compare, "a long, b long"), narrow=True)
+    return stored(few.groupBy(*keys).cogroup(every.groupBy(*keys)).applyInPandas(compare, "a long, b long"))
 
 
 def _mixed_buckets(shared: DataFrame, found: DataFrame) -> tuple[DataFrame, int]:
