@@ -4,7 +4,7 @@ Vectors first get one more component that makes all of them equally long, so tha
 product is also the smallest distance. Each tree splits them at medians along its own random
 directions. A query walks all trees with one priority queue, always opening the nearest unopened cell
 of any tree, until it has seen its share of leaves; all vectors in these leaves are then compared
-exactly.
+exactly. Neighbouring leaves lie in one task, which passes on only the best of all of them.
 """
 
 from __future__ import annotations
@@ -27,14 +27,17 @@ from .vectors import matrix, usable
 class ForestSettings:
     """`sample_rows`: vectors that the splits are fitted on. `share`: leaves opened for each query, in leaves of one tree.
 
-    Embeddings without much structure need a large share for a high recall.
+    Embeddings without much structure need a large share for a high recall. A task compares at most
+    about `query_rows` queries with `chunk_rows` vectors from one of 2 ** `branch_levels` branches of a tree.
     """
 
     trees: int = 4
     leaf_rows: int = 1024
     sample_rows: int = 10_000
     share: float = 1.1
-    chunk_rows: int = 4096
+    branch_levels: int = 2
+    chunk_rows: int = 32_768
+    query_rows: int = 100_000
     seed: int = 3
 
 
@@ -105,58 +108,76 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, count: int = 20, i
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double precision;
     equal scores rank by the smaller id. Unusable vectors (see `usable`) take no part on either side.
+    Rows that share an id count as one vector, the largest.
     """
     settings = settings or ForestSettings()
-    rows, asked = usable(vectors, id_column, vector_column), usable(queries, id_column, vector_column)
+    one_each = lambda frame: stored(usable(frame, id_column, vector_column).groupBy("id").agg(F.max("vector").alias("vector")))
+    rows = one_each(vectors)
     total, longest = rows.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()
     if not total:
         return rows.selectExpr("id query_id", "1 rank", "id vec_id", "0D score")
-    drawn = sample(rows, settings.sample_rows)
-    forest = grow(np.stack(drawn["vector"]).astype(np.float64), float(np.sqrt(longest)), total, settings)
+    drawn = np.stack(sample(rows, settings.sample_rows)["vector"]).astype(np.float64)
+    asked = one_each(queries).where(F.size("vector") == drawn.shape[1])
+    forest = grow(drawn, float(np.sqrt(longest)), total, settings)
     visits = max(1, int(np.ceil(settings.share * 2**forest.levels)))
+    below = max(0, forest.levels - settings.branch_levels)
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = forest.leaves(matrix(batch.column(1)))
             for tree in range(leaves.shape[1]):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), tree), pa.int32()), pa.array(leaves[:, tree]), batch.column(0), batch.column(1)], ["tree", "leaf", "id", "vector"])
+                own = leaves[:, tree]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), tree), pa.int32()), pa.array(own >> below), pa.array(own), batch.column(0), batch.column(1)], ["tree", "branch", "leaf", "id", "vector"])
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                found = [forest.nearest_leaves(q, visits) for q in matrix(part.column(1))]
-                row = pa.array(np.repeat(np.arange(len(part)), [len(f) for f in found]))
-                flat = np.array([x for f in found for x in f], dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(flat[:, 0], pa.int32()), pa.array(flat[:, 1]), part.column(0).take(row), part.column(1).take(row)], ["tree", "leaf", "id", "vector"])
-
-    columns = "tree int, leaf long, id long, vector array<float>"
-    members = stored(rows.mapInArrow(filed, columns))
-    # A leaf that got many vectors is searched in chunks, each by a task of its own.
-    chunks = stored(members.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / settings.chunk_rows).alias("chunks")), narrow=True)
-    key = ["tree", "leaf", "chunk"]
-    dealt = members.join(chunks, ["tree", "leaf"]).withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks")).drop("chunks")
-    routed = asked.mapInArrow(sent, columns).join(chunks, ["tree", "leaf"]).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).drop("chunks")
+                opened: dict[tuple[int, int, int], list[int]] = {}
+                for row, query in enumerate(matrix(part.column(1))):
+                    for tree, leaf in forest.nearest_leaves(query, visits):
+                        opened.setdefault((row, tree, leaf >> below), []).append(leaf)
+                row, tree, branch = np.array(list(opened), dtype=np.int64).reshape(-1, 3).T
+                yield pa.RecordBatch.from_arrays([pa.array(tree, pa.int32()), pa.array(branch), pa.array(list(opened.values()), pa.list_(pa.int64())), part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row))], ["tree", "branch", "leaves", "id", "vector"])
+
+    members = stored(rows.mapInArrow(filed, "tree int, branch long, leaf long, id long, vector array<float>"))
+    # Both sides of a branch are cut into parts that fit a task, and every part meets every other.
+    chunks = stored(members.groupBy("tree", "branch").agg(F.ceil(F.count("*") / settings.chunk_rows).alias("chunks")), narrow=True)
+    blocks = asked.count() // settings.query_rows + 1
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    dealt = members.join(chunks, ["tree", "branch"]).withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks")).withColumn("block", numbers(F.lit(blocks).cast("long"))).drop("chunks")
+    routed = asked.mapInArrow(sent, "tree int, branch long, leaves array<long>, id long, vector array<float>").join(chunks, ["tree", "branch"])
+    routed = routed.withColumn("chunk", numbers(F.col("chunks"))).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks).cast("long"))).drop("chunks")
 
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        right = right.sort_values("id")
-        ids, near = right["id"].to_numpy(), np.stack(right["vector"]).astype(np.float64)
-        found = []
-        for at in range(0, len(left), 256):
-            part = left.iloc[at : at + 256]
-            own, asking = part["id"].to_numpy(), np.stack(part["vector"]).astype(np.float64)
-            # Equal vectors must tie whatever the order of summation was.
-            scores = np.where(own[:, None] == ids, -np.inf, np.round(asking @ near.T, 12))
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            query, place = np.repeat(np.arange(len(part)), top.shape[1]), top.ravel()
-            real = own[query] != ids[place]
-            query, place = query[real], place[real]
-            found.append(pd.DataFrame({"query_id": own[query], "vec_id": ids[place], "score": np.einsum("ij,ij->i", asking[query], near[place])}))
-        return pd.concat(found)
-
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64").astype({"score": "float64"})]
+        if len(left) and len(right):
+            own, asking = left["id"].to_numpy(), np.stack(left["vector"]).astype(np.float64)
+            visitor, visited = np.repeat(np.arange(len(left)), left["leaves"].str.len()), np.concatenate(left["leaves"])
+            for leaf, inside in right.sort_values("id").groupby("leaf"):
+                ids, near = inside["id"].to_numpy(), np.stack(inside["vector"]).astype(np.float64)
+                here = visitor[visited == leaf]
+                for at in range(0, len(here), 256):
+                    found.append(_top(here[at : at + 256], own, asking, ids, near, count))
+        return _ranked(pd.concat(found)).groupby("query_id").head(count)
+
+    key = ["tree", "branch", "chunk", "block"]
     pairs = routed.groupBy(*key).cogroup(dealt.groupBy(*key)).applyInPandas(best, "query_id long, vec_id long, score double")
     distinct = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return distinct.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+
+def _top(rows: np.ndarray, own: np.ndarray, asking: np.ndarray, ids: np.ndarray, near: np.ndarray, count: int) -> pd.DataFrame:
+    """The best of one leaf (`ids` ascending, `near`) for the queries in `rows`."""
+    # Equal vectors must tie whatever the order of summation was.
+    scores = np.where(own[rows, None] == ids, -np.inf, np.round(asking[rows] @ near.T, 12))
+    top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    query, place = np.repeat(rows, top.shape[1]), top.ravel()
+    real = own[query] != ids[place]
+    query, place = query[real], place[real]
+    return pd.DataFrame({"query_id": own[query], "vec_id": ids[place], "score": np.einsum("ij,ij->i", asking[query], near[place])})
+
+
+def _ranked(pairs: pd.DataFrame) -> pd.DataFrame:
+    return pairs.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
