@@ -20,12 +20,11 @@ otherwise they process what has been delivered and stop:
     python -m shelfwise stream-overview --landing DIR --warehouse DIR --checkpoint DIR
     python -m shelfwise stream-profile  --landing DIR --warehouse DIR --checkpoint DIR
 
-The clean, weekly, monthly and overview streams read typed pricing (and
-inventory) from the warehouse, as stored by the ingest or clean job. A
-streaming mart keeps its own running totals from the first delivery on and
-writes the groups it changes in the same layout as the batch marts job; start
-it on a landing folder that holds every delivery, not on top of a batch
-build.
+The clean and overview streams read typed pricing (and inventory) from the
+warehouse, as stored by the ingest or clean job; the clean stream also looks
+there for pairs that hold much of the demand. A streaming mart keeps its own
+running totals from the first delivery on, in stream/NAME under the warehouse;
+start it on a landing folder that holds every delivery.
 
 --format csv reads raw CSV folders instead of Parquet. Without --master the
 session comes from spark-submit. The marts job exits with status 1 when a
@@ -38,7 +37,9 @@ import argparse
 import logging
 import sys
 
+from shelfwise import KEY
 from shelfwise.operators.model import ModelSettings
+from shelfwise.operators.skew import hot_keys
 from shelfwise.plans import jobs
 from shelfwise.session import apply_settings, build_session
 from shelfwise.sources.warehouse import Warehouse
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--landing", help="folder where demand delivery files land (streaming jobs)")
     parser.add_argument("--checkpoint", help="folder for a streaming job's progress")
     parser.add_argument("--interval", default=None, help="run a streaming job continuously, e.g. '1 minute'")
+    parser.add_argument("--files-per-batch", type=int, default=1, help="delivery files that a micro-batch takes")
     parser.add_argument("--source", help="folder holding the raw tables")
     parser.add_argument("--warehouse", required=True, help="folder for stored tables")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -101,24 +103,24 @@ def main(argv: list[str] | None = None) -> int:
 def run_stream(spark, args, wh: Warehouse) -> None:
     from shelfwise.streaming import demand_stream as S
 
-    settings = S.StreamSettings(interval=args.interval)
+    settings = S.StreamSettings(args.files_per_batch, args.interval)
     job = args.job.removeprefix("stream-")
+    mart = f"{wh.root}/stream"
     if job == "ingest":
-        query = S.stream_ingest(spark, args.landing, wh.path("demand_forecasting"), args.checkpoint, settings)
+        query = S.stream_ingest(spark, args.landing, f"{mart}/demand_forecasting", args.checkpoint, settings)
     elif job == "clean":
-        query = S.stream_clean(spark, args.landing, wh.read("pricing_optimization"), wh.path(jobs.CLEAN),
-                               args.checkpoint, settings)
+        hot = hot_keys(wh.read("demand_forecasting"), list(KEY)) if wh.exists("demand_forecasting") else None
+        query = S.stream_clean(spark, args.landing, wh.read("pricing_optimization"), f"{mart}/{jobs.CLEAN}",
+                               args.checkpoint, settings, hot)
     elif job == "weekly":
-        query = S.stream_weekly_sales(spark, args.landing, wh.read("pricing_optimization"), wh.path(jobs.WEEKLY),
-                                      args.checkpoint, settings)
+        query = S.stream_weekly_sales(spark, args.landing, f"{mart}/{jobs.WEEKLY}", args.checkpoint, settings)
     elif job == "monthly":
-        query = S.stream_monthly_sales(spark, args.landing, wh.read("pricing_optimization"), wh.path(jobs.MONTHLY),
-                                       args.checkpoint, settings)
+        query = S.stream_monthly_sales(spark, args.landing, f"{mart}/{jobs.MONTHLY}", args.checkpoint, settings)
     elif job == "overview":
         query = S.stream_overview(spark, args.landing, wh.read("inventory_monitoring"), wh.read("pricing_optimization"),
-                                  wh.path(jobs.OVERVIEW), args.checkpoint, settings)
+                                  f"{mart}/{jobs.OVERVIEW}", args.checkpoint, settings)
     else:
-        query = S.stream_null_profile(spark, args.landing, wh.path("demand_null_profile"), args.checkpoint, settings)
+        query = S.stream_null_profile(spark, args.landing, f"{mart}/demand_null_profile", args.checkpoint, settings)
     if args.interval is not None:
         query.awaitTermination()
 

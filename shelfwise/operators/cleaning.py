@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import KEY
-from shelfwise.operators.skew import DEFAULT_HOT_KEY_ROWS, salted_left_join
+from shelfwise.operators.skew import HOT_SHARE, salted_left_join
 
 IMPUTED_LABELS = ("seasonality_factors", "external_factors")
 UNKNOWN = "Unknown"
@@ -29,6 +29,15 @@ def imputed_counts(demand: DataFrame) -> DataFrame:
     return counts.unpivot([], list(IMPUTED_LABELS), "column_name", "filled")
 
 
+def pair_means() -> list:
+    """The unrounded means that a demand row gets from its pair's pricing."""
+    return [
+        F.avg("price").alias("price_opt"),
+        F.avg("competitor_prices").alias("competitor_prices"),
+        F.avg("elasticity_index").alias("elasticity_index"),
+    ]
+
+
 def pricing_by_pair(pricing: DataFrame) -> DataFrame:
     """One row per (product, store) with the unrounded mean price, competitor price and elasticity.
 
@@ -38,18 +47,14 @@ def pricing_by_pair(pricing: DataFrame) -> DataFrame:
     return (
         pricing.where(F.col("product_id").isNotNull() & F.col("store_id").isNotNull())
         .groupBy(*KEY)
-        .agg(
-            F.avg("price").alias("price_opt"),
-            F.avg("competitor_prices").alias("competitor_prices"),
-            F.avg("elasticity_index").alias("elasticity_index"),
-        )
+        .agg(*pair_means())
     )
 
 
 def enrich_with_pricing(
     demand: DataFrame,
     pricing: DataFrame,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_share: float | None = HOT_SHARE,
     hot_pairs: DataFrame | None = None,
 ) -> DataFrame:
     """The clean demand table: every demand row, imputed, with its pair's pricing and a flag.
@@ -59,16 +64,16 @@ def enrich_with_pricing(
     reduced to one row per pair first, so the join never multiplies demand
     rows.
 
-    Pairs with at least hot_key_rows demand rows are found with a counting
+    Pairs with at least hot_share of all demand rows are found with a counting
     pass over the two key columns and salted across tasks. Adaptive
     execution cannot split them here: its skew-join rule needs both join
     inputs to come straight from a shuffle, and the pricing side is
     aggregated after its shuffle. hot_pairs (a hot_keys table computed
     earlier) skips the counting pass, which is how a stream salts;
-    hot_key_rows None turns salting off.
+    hot_share None turns salting off.
     """
     imputed = impute_unknown(demand).drop("received_at")
-    joined = salted_left_join(imputed, pricing_by_pair(pricing), list(KEY), hot_key_rows, hot_pairs)
+    joined = salted_left_join(imputed, pricing_by_pair(pricing), list(KEY), hot_share, hot_pairs)
     return joined.select(
         *[c for c in CLEAN_DEMAND_COLUMNS if c != "has_pricing_data"],
         F.col("price_opt").isNotNull().alias("has_pricing_data"),

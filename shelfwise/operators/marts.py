@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from shelfwise import KEY
 from shelfwise.functions.calendar import month_key, week_key
 from shelfwise.functions.exact import as_exact, exact_mean, exact_product_sum, exact_sum, mean_of, rounded
-from shelfwise.operators.cleaning import CLEAN_DEMAND_COLUMNS, IMPUTED_LABELS, UNKNOWN
+from shelfwise.operators.cleaning import CLEAN_DEMAND_COLUMNS, IMPUTED_LABELS, UNKNOWN, pair_means, pricing_by_pair
 from shelfwise.sources.ingest import INVENTORY_COLUMNS, PRICING_COLUMNS
 
 WEEKLY_COLUMNS = (
@@ -47,8 +47,7 @@ OVERVIEW_COLUMNS = (
 
 
 # Stored layouts. The weekly and monthly marts are partitioned by period and
-# the overview by a hash bucket of the pair, so that a streaming refresh can
-# rewrite only the partitions a batch of deliveries touches.
+# the overview by a hash bucket of the pair.
 WEEKLY_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()), T.StructField("store_id", T.LongType()),
     T.StructField("sales_week", T.StringType()), T.StructField("week_start_approx", T.DateType()),
@@ -115,7 +114,7 @@ def stg_pricing(pricing: DataFrame) -> DataFrame:
 
 # Period marts.
 
-def _period_sums(df: DataFrame) -> list:
+def period_sums() -> list:
     """Partial sums that combine exactly across levels of aggregation."""
     return [
         exact_sum("sales_quantity").alias("_units"),
@@ -126,7 +125,7 @@ def _period_sums(df: DataFrame) -> list:
     ]
 
 
-def _finish_period(df: DataFrame) -> DataFrame:
+def finish_period(df: DataFrame) -> DataFrame:
     return (
         df.withColumn("total_units", F.col("_units").cast("double"))
         .withColumn("avg_price", mean_of(F.col("_price_sum"), F.col("_price_n"), 2))
@@ -143,9 +142,9 @@ def weekly_sales(clean: DataFrame) -> DataFrame:
     grouped = (
         clean.withColumn("sales_week", week_key("date"))
         .groupBy(*KEY, "sales_week")
-        .agg(F.min("date").alias("week_start_approx"), *_period_sums(clean))
+        .agg(F.min("date").alias("week_start_approx"), *period_sums())
     )
-    return _finish_period(grouped).select(*WEEKLY_COLUMNS)
+    return finish_period(grouped).select(*WEEKLY_COLUMNS)
 
 
 def _dominant(label: str, rows: str):
@@ -158,7 +157,7 @@ def month_trend_parts(clean: DataFrame) -> DataFrame:
     return (
         clean.withColumn("sales_month", month_key("date"))
         .groupBy(*KEY, "sales_month", "demand_trend")
-        .agg(*_period_sums(clean), F.count(F.lit(1)).alias("_rows"))
+        .agg(*period_sums(), F.count(F.lit(1)).alias("_rows"))
     )
 
 
@@ -174,7 +173,7 @@ def combine_month_trends(per_trend: DataFrame) -> DataFrame:
     )
     keys_present = F.col("product_id").isNotNull() & F.col("store_id").isNotNull() & F.col("sales_month").isNotNull()
     return (
-        _finish_period(per_month)
+        finish_period(per_month)
         .withColumn("dominant_demand_trend", F.when(keys_present, F.col("_trend")))
         .select(*MONTHLY_COLUMNS)
     )
@@ -241,11 +240,13 @@ def pair_demand_parts() -> list:
 
 def summary_with_pricing(parts: DataFrame, pricing: DataFrame) -> DataFrame:
     """Finish pair_demand_parts into demand_summary rows by attaching each pair's pricing."""
-    from shelfwise.operators.cleaning import pricing_by_pair
-
     pairs = pricing_by_pair(pricing).select(*KEY, "price_opt", "elasticity_index")
-    joined = parts.join(pairs, list(KEY), "left")
-    return joined.select(
+    return parts.join(pairs, list(KEY), "left").select(*_summary_columns())
+
+
+def _summary_columns() -> list:
+    """The demand summary of a pair from its pair_demand_parts and its unrounded pricing means."""
+    return [
         *KEY,
         F.col("_units").cast("double").alias("total_units_sold"),
         mean_of(F.col("_price_sum"), F.col("_price_n"), 2).alias("avg_demand_price"),
@@ -255,7 +256,7 @@ def summary_with_pricing(parts: DataFrame, pricing: DataFrame) -> DataFrame:
         F.when(F.col("price_opt").isNotNull(), F.col("total_demand_rows")).otherwise(F.lit(0)).cast("bigint")
         .alias("rows_with_pricing_data"),
         "total_demand_rows",
-    )
+    ]
 
 
 def demand_summary_from_sources(demand: DataFrame, pricing: DataFrame) -> DataFrame:
@@ -283,12 +284,16 @@ def inventory_summary(inventory: DataFrame) -> DataFrame:
 
 def pricing_summary(pricing: DataFrame) -> DataFrame:
     """Per (product, store): rounded means of listed price, competitor price, discount, elasticity."""
-    return pricing.groupBy(*KEY).agg(
+    return pricing.groupBy(*KEY).agg(*_listed_means())
+
+
+def _listed_means() -> list:
+    return [
         exact_mean("price", 2).alias("avg_listed_price"),
         exact_mean("competitor_prices", 2).alias("avg_competitor_price"),
         exact_mean("discounts", 2).alias("avg_discount"),
         exact_mean("elasticity_index", 3).alias("avg_pricing_elasticity"),
-    )
+    ]
 
 
 def attach_position(summary: DataFrame, inventory: DataFrame, pricing: DataFrame) -> DataFrame:
@@ -300,10 +305,28 @@ def attach_position(summary: DataFrame, inventory: DataFrame, pricing: DataFrame
     joined = (
         summary.join(inventory_summary(inventory), list(KEY), "left")
         .join(pricing_summary(pricing), list(KEY), "left")
-        .withColumn("has_inventory_data", F.col("avg_stock_levels").isNotNull())
+    )
+    return _with_coverage(joined)
+
+
+def _with_coverage(joined: DataFrame) -> DataFrame:
+    return (
+        joined.withColumn("has_inventory_data", F.col("avg_stock_levels").isNotNull())
         .withColumn("has_pricing_summary_data", F.col("avg_listed_price").isNotNull())
+        .select(*OVERVIEW_COLUMNS)
     )
-    return joined.select(*OVERVIEW_COLUMNS)
+
+
+def overview_from_parts(parts: DataFrame, inventory: DataFrame, pricing: DataFrame) -> DataFrame:
+    """The overview from pair_demand_parts per pair, with pricing aggregated once for all its columns."""
+    means = pricing.groupBy(*KEY).agg(*pair_means(), *_listed_means())
+    summary = parts.join(means, list(KEY), "left").select(*_summary_columns(), *PRICING_SUMMARY_COLUMNS[2:])
+    return _with_coverage(summary.join(inventory_summary(inventory), list(KEY), "left"))
+
+
+def overview_from_sources(demand: DataFrame, inventory: DataFrame, pricing: DataFrame) -> DataFrame:
+    """product_store_overview without joining single demand rows to pricing."""
+    return overview_from_parts(demand.groupBy(*KEY).agg(*pair_demand_parts()), inventory, pricing)
 
 
 def product_store_overview(clean: DataFrame, inventory: DataFrame, pricing: DataFrame) -> DataFrame:
@@ -320,7 +343,11 @@ __all__ = [
     "summary_with_pricing",
     "demand_summary_parts",
     "finish_demand_summary",
+    "finish_period",
     "month_trend_parts",
+    "overview_from_parts",
+    "overview_from_sources",
+    "period_sums",
     "demand_summary",
     "inventory_summary",
     "monthly_sales",

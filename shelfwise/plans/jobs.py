@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise import KEY
 from shelfwise.operators import cleaning, features, marts, metrics, model, quality, split
-from shelfwise.operators.skew import DEFAULT_HOT_KEY_ROWS
+from shelfwise.operators.skew import HOT_SHARE, hot_keys
 from shelfwise.sources.ingest import INGESTERS
 from shelfwise.sources.raw import DEMAND, INVENTORY, PRICING, RAW_TABLES, read_raw
 from shelfwise.sources.warehouse import Warehouse, publish_view
@@ -69,24 +70,27 @@ def run_ingest(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "
 
 
 def run_clean(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "parquet",
-              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+              hot_share: float | None = HOT_SHARE) -> DataFrame:
     """Impute, attach pair pricing, store the clean demand table and typed inventory and pricing.
 
     Also exports the clean table as CSV. Returns one coverage row: rows,
     seasonality_filled, external_filled, rows_without_pricing,
     products_without_pricing. The filled and unpriced counts are observed
-    while the clean table is written, so the demand input is read once.
+    while the clean table is written; only the two key columns are read
+    before that, to find hot pairs.
     """
     demand = ingested(spark, source_dir, DEMAND, fmt)
     wh.write(ingested(spark, source_dir, INVENTORY, fmt), INVENTORY)
     wh.write(ingested(spark, source_dir, PRICING, fmt), PRICING)
     pricing = wh.read(PRICING)
+    # Counted before the observed read, which must see every row once.
+    hot_pairs = None if hot_share is None else hot_keys(demand, list(KEY), hot_share)
     obs = Observation("imputed")
     observed = demand.observe(
         obs, *[F.count_if(F.col(c).isNull()).alias(c) for c in cleaning.IMPUTED_LABELS]
     )
     n = wh.write(
-        cleaning.enrich_with_pricing(observed, pricing, hot_key_rows),
+        cleaning.enrich_with_pricing(observed, pricing, hot_share, hot_pairs),
         CLEAN,
         rows_without_pricing=~F.col("has_pricing_data"),
     )

@@ -211,9 +211,7 @@ def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_store_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-store overview mart, stored whole as mart_product_store_overview."""
-    pricing = _typed(spark, data_dir, PRICING)
-    summary = marts.demand_summary_from_sources(_typed(spark, data_dir, DEMAND), pricing)
-    overview = marts.attach_position(summary, _typed(spark, data_dir, INVENTORY), pricing)
+    overview = marts.overview_from_sources(*[_typed(spark, data_dir, t) for t in (DEMAND, INVENTORY, PRICING)])
     return _stored_mart(spark, data_dir, overview, jobs.OVERVIEW)
 
 
@@ -238,12 +236,9 @@ def pair_row_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose units disagree between the overview, weekly and monthly marts (0 when consistent)."""
-    demand, pricing = _typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING)
-    overview = marts.attach_position(
-        marts.demand_summary_from_sources(demand, pricing), _typed(spark, data_dir, INVENTORY), pricing
-    )
-    clean = _clean(spark, data_dir)
-    return quality.reconcile_units(overview, marts.weekly_sales(clean), marts.monthly_sales(clean))
+    overview = marts.overview_from_sources(*[_typed(spark, data_dir, t) for t in (DEMAND, INVENTORY, PRICING)])
+    rows = _unpriced(spark, data_dir)
+    return quality.reconcile_units(overview, marts.weekly_sales(rows), marts.monthly_sales(rows))
 
 
 # Features and split.
@@ -260,7 +255,7 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's inputs, each marked numeric or categorical, in feature-table order."""
-    clean = cleaning.enrich_with_pricing(_typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING), hot_key_rows=None)
+    clean = cleaning.enrich_with_pricing(_typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING), hot_share=None)
     return features.feature_list(spark, features.demand_features(clean))
 
 

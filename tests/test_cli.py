@@ -46,11 +46,12 @@ def test_streaming_job_from_the_command_line(spark, scratch, data_root):
                    "--checkpoint", f"{scratch}/cli_checkpoint")
     assert done.returncode == 0, done.stderr[-2000:]
     from shelfwise.operators import marts
+    from shelfwise.streaming.demand_stream import read_weekly_sales
     from shelfwise.plans import jobs
     from shelfwise.sources.raw import DEMAND, PRICING
     from tests.compare import mismatches, rows_of
 
-    got = Warehouse(spark, warehouse).read("agg_weekly_sales", schema=marts.WEEKLY_SCHEMA)
+    got = read_weekly_sales(spark, f"{warehouse}/stream/agg_weekly_sales")
     source = f"{data_root}/sf0.001"
     clean = jobs.ingested(spark, source, DEMAND)
     from shelfwise.operators import cleaning

@@ -49,6 +49,12 @@ def test_marts_combine_before_the_shuffle(spark, data_root):
 
 def test_weekly_mart_needs_no_pricing_join(spark, data_root):
     source = f"{data_root}/sf0.001"
-    clean = cleaning.enrich_with_pricing(jobs.ingested(spark, source, DEMAND), jobs.ingested(spark, source, PRICING))
+    clean = cleaning.enrich_with_pricing(jobs.ingested(spark, source, DEMAND), jobs.ingested(spark, source, PRICING), hot_share=None)
     text = plan_text(marts.weekly_sales(clean))
     assert "Join" not in text and "pricing_optimization" not in text
+
+
+def test_overview_aggregates_pricing_once(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    text = plan_text(marts.overview_from_sources(*[jobs.ingested(spark, source, t) for t in (DEMAND, INVENTORY, PRICING)]))
+    assert text.count("FileScan") == 3
