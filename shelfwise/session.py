@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,8 +42,16 @@ def apply_settings(spark: SparkSession) -> None:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Folder for stored tables: the session's SQL warehouse folder."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwise"
+    """Folder for stored tables: the session's SQL warehouse folder.
+
+    Where nobody sets it, Spark takes a folder in the driver's working
+    directory, which executors on other machines cannot see.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    own = os.path.join(os.getcwd(), "spark-warehouse")
+    if not spark.sparkContext.master.startswith("local") and folder.removeprefix("file:").replace("//", "") == own:
+        raise ValueError("set spark.sql.warehouse.dir to storage that all executors share")
+    return f"{folder}/shelfwise"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,11 +1,15 @@
 """Stored tables and exports read back as written."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, features, marts
 from shelfwise.plans import jobs, queries
+from shelfwise.session import warehouse_root
 from shelfwise.sources.warehouse import Warehouse
 from tests.compare import mismatches, rows_of
 
@@ -56,3 +60,14 @@ def test_very_large_and_very_precise_numbers(spark):
     assert clean.first()["elasticity_index"] == 1.234567891234
     assert marts.weekly_sales(clean).first()["total_revenue"] == 3e13
     assert features.demand_features(clean).first()["revenue"] == 3e13
+
+
+def test_a_cluster_needs_shared_storage():
+    def session(master, folder):
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=SimpleNamespace(master=master))
+
+    own = f"file:{os.getcwd()}/spark-warehouse"
+    assert warehouse_root(session("local[4]", own)) == f"{own}/shelfwise"
+    assert warehouse_root(session("yarn", "hdfs:///lake")) == "hdfs:///lake/shelfwise"
+    with pytest.raises(ValueError, match="share"):
+        warehouse_root(session("yarn", own))
