@@ -15,9 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, cleaning, features, marts, metrics, model, quality, split
+from shelfwise.operators import approx, cleaning, features, history, marts, metrics, model, quality, restocking, split
 from shelfwise.plans import jobs
 from shelfwise.session import apply_settings, warehouse_root
+from shelfwise.sources import ingest
 from shelfwise.sources.ingest import DATE_COLUMNS, NUMBER_COLUMNS
 from shelfwise.sources.raw import DEMAND, INVENTORY, PRICING, RAW_TABLES, read_raw
 from shelfwise.sources.warehouse import Warehouse, publish_view
@@ -143,6 +144,11 @@ def map_yes_no(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("raw_text", yes_no_flag("raw_text").alias("flag"), "rows")
 
 
+def settle_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand observations as last delivered, with the number of their deliveries."""
+    return ingest.settle_redeliveries(_raw(spark, data_dir, DEMAND))
+
+
 # Cleaning.
 
 def impute_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +300,28 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.baseline_forecast_metrics(train, test)
 
 
+# Planning.
+
+def demand_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product, store and date, with lags and rolling sums of the pair's earlier dates."""
+    return history.demand_lag_features(_typed(spark, data_dir, DEMAND))
+
+
+def estimate_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price elasticity from its own sales, beside the listed one."""
+    return history.estimate_elasticity(_typed(spark, data_dir, DEMAND), _typed(spark, data_dir, PRICING))
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units expected per product and store in the three months from October 2024, beside what sold."""
+    return history.forecast_demand(_typed(spark, data_dir, DEMAND))
+
+
+def restocking_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next order of every stocked product and store, as of the last day of 2024."""
+    return restocking.restocking_schedule(_typed(spark, data_dir, DEMAND), _typed(spark, data_dir, INVENTORY))
+
+
 # Estimates.
 
 def approx_product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,11 @@ def _require(df: DataFrame, table: str, columns) -> None:
         raise ValueError(f"{table}: missing column(s) {', '.join(missing)}")
 
 
-def ingest_demand(raw: DataFrame) -> DataFrame:
-    """Typed demand rows: ISO dates, numeric quantity and price, Yes/No promotions, cleaned labels."""
+def ingest_demand(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed demand rows: ISO dates, numeric quantity and price, Yes/No promotions, cleaned labels.
+
+    Columns named in extra follow as they are.
+    """
     _require(raw, DEMAND, DEMAND_COLUMNS)
     return raw.select(
         _identifier(raw, "product_id"),
@@ -68,9 +71,23 @@ def ingest_demand(raw: DataFrame) -> DataFrame:
         yes_no_flag("promotions").alias("promotions"),
         *[null_missing_tokens(c).alias(c) for c in DEMAND_LABELS],
         F.col("received_at").cast("timestamp").alias("received_at"),
+        *extra,
     )
 
 
+def settle_redeliveries(raw: DataFrame) -> DataFrame:
+    """Typed demand rows with repeated and corrected deliveries of one observation reduced to the latest.
+
+    Deliveries of one observation agree in every delivered text but the quantity. The latest decides, even
+    if its quantity is unreadable; among equally late ones the largest quantity does. deliveries counts them.
+    """
+    _require(raw, DEMAND, DEMAND_COLUMNS)
+    same = [c for c in DEMAND_COLUMNS if c not in ("sales_quantity", "received_at")]
+    delivery = F.struct("received_at", parse_number("sales_quantity").alias("units"), "sales_quantity")
+    latest = raw.groupBy(*same).agg(F.max(delivery).alias("latest"), F.count(F.lit(1)).alias("deliveries"))
+    return ingest_demand(latest.select(*same, "latest.received_at", "latest.sales_quantity", "deliveries"), ("deliveries",))
+
+
 def ingest_inventory(raw: DataFrame) -> DataFrame:
     """Typed inventory rows: six numeric stock measures and an ISO expiry date."""
     _require(raw, INVENTORY, INVENTORY_COLUMNS)
