@@ -109,15 +109,20 @@ def run_clean(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "p
 
 
 def run_quality_report(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "parquet",
-                       notes: list[str] | None = None) -> DataFrame:
-    """Store the ingested tables, profile them, and write a Markdown report; never fails on findings."""
+                       notes: dict[tuple[str, str, str | None], str] | None = None) -> DataFrame:
+    """Store the ingested tables, profile them, and write a Markdown report; never fails on findings.
+
+    The report ends with the issues that notes resolve (see quality.quality_resolutions).
+    """
     for table in RAW_TABLES:
         wh.write(ingested(spark, source_dir, table, fmt), table)
     findings = quality.quality_findings({t: wh.read(t) for t in RAW_TABLES})
     rows = findings.collect()
-    report = quality.quality_report_markdown(rows, notes)
+    findings = spark.createDataFrame(rows, findings.schema)
+    resolved = quality.quality_resolutions(findings, notes).where("resolution is not null").collect()
+    report = quality.quality_report_markdown(rows, [f"{r.table_name} {r.check} {r.column_name or 'rows'}: {r.resolution}" for r in resolved])
     spark.createDataFrame([(report,)], "value string").coalesce(1).write.text(wh.new_version("data_quality_report"))
-    return spark.createDataFrame(rows, findings.schema)
+    return findings
 
 
 @dataclass

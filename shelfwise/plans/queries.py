@@ -351,6 +351,11 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_quality_report(spark, data_dir, warehouse_for(spark, data_dir))
 
 
+def quality_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues that the quality report finds, each with the note on how cleaning resolves it."""
+    return quality.quality_resolutions(run_quality_report(spark, data_dir))
+
+
 def run_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then build and store the marts and run the seventeen data tests."""
     wh = warehouse_for(spark, data_dir)
