@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import sample, stored
+from .storage import stored
 
 UNKNOWN = "und"
 BINS = 1 << 16
@@ -29,7 +29,7 @@ _FOLD[128:] = np.arange(128, 256)
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """`train_rows`: labelled texts that the letter model is fitted on, each of at most `train_chars`.
+    """`train_rows`: labelled texts of each language that the letter model is fitted on, up to `train_chars` of each.
 
     `trust`: chance that a declared language or a suffix is right. `most_triples`: a text counts as
     at most so many independent letter triples. `lean`: texts that a host's parent domain counts as.
@@ -55,13 +55,29 @@ def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ((code[real] * np.uint32(2654435761)) >> np.uint32(16)), row[:-2][real]
 
 
-def letter_model(texts: pa.Array, labels: list[str]) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of each bin in each of them; the last is no language at all."""
-    languages = sorted(set(labels))
-    bins, row = triples(texts)
-    of = np.array([languages.index(x) for x in labels], dtype=np.int64)
-    counts = np.bincount(of[row] * BINS + bins, minlength=len(languages) * BINS).reshape(len(languages), BINS) if len(row) else np.zeros((len(languages), BINS))
-    smooth = counts + 0.05
+def letter_model(labelled: DataFrame, settings: LanguageSettings) -> tuple[list[str], np.ndarray]:
+    """Languages and the log-probability of each bin in each of them; the last is no language at all.
+
+    Every label is a language if its texts have letters. Tasks draw and count the texts, so the driver
+    only gets the counts of each language.
+    """
+    usable = labelled.select(F.substring("text", 1, settings.train_chars).alias("text"), F.lower("lang").alias("lang")).where(F.length("text") > 2).where(~F.col("lang").isin("", UNKNOWN))
+    sizes = stored(usable.groupBy("lang").agg(F.count("*").alias("n")), narrow=True)
+    drawn = usable.join(F.broadcast(sizes), "lang").where(F.rand(1) * F.col("n") < settings.train_rows).select("text", "lang")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                bins, row = triples(part.column(0))
+                labels = part.column(1).dictionary_encode()
+                found, n = np.unique(labels.indices.to_numpy().astype(np.int64)[row] * BINS + bins, return_counts=True)
+                yield pa.RecordBatch.from_arrays([labels.dictionary.take(pa.array(found // BINS)), pa.array(found % BINS), pa.array(n, pa.int64())], ["lang", "bin", "n"])
+
+    counts = drawn.mapInArrow(counted, "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(set(counts["lang"]))
+    smooth = np.full((len(languages), BINS), 0.05)
+    smooth[np.searchsorted(languages, counts["lang"].to_numpy(dtype=str)) if languages else [], counts["bin"].to_numpy(dtype=np.int64)] += counts["n"].to_numpy(dtype=np.int64)
     return [*languages, UNKNOWN], np.vstack([np.log(smooth / smooth.sum(axis=1, keepdims=True)), np.full((1, BINS), -np.log(BINS))])
 
 
@@ -77,9 +93,7 @@ def identify(texts: DataFrame, labelled: DataFrame, settings: LanguageSettings |
     the language first in order.
     """
     settings = settings or LanguageSettings()
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") <= settings.train_chars)).select("text", F.lower("lang").alias("lang"))
-    fitted = sample(usable, settings.train_rows)
-    languages, model = letter_model(pa.array(fitted["text"], pa.string()), list(fitted["lang"]))
+    languages, model = letter_model(labelled, settings)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -97,6 +97,16 @@ def test_language_of_unseen_texts(spark):
     assert not any(found[i]["accepted"] for i in (100, 101, 102))
 
 
+def test_rare_languages_and_those_of_long_texts_are_known(spark):
+    words = {"en": "the house and water with that which have from this", "fi": "talo ja vesi kanssa joka olla tämä yksi kaksi", "sw": "nyumba na maji pamoja ambayo kuwa hii moja mbili"}
+    rng = random.Random(4)
+    text = lambda lang, n: " ".join(rng.choice(words[lang].split()) for _ in range(n))
+    train = [(text("en", 20), "en") for _ in range(20_000)] + [(text("fi", 60), "fi"), (text("sw", 3000), "sw")]
+    rows = [(i, text(lang, 20), None, None, None) for i, lang in enumerate(words)]
+    found = identify(spark.createDataFrame(rows, "id long, text string, declared string, suffix string, host string"), spark.createDataFrame(train, "text string, lang string"))
+    assert {r["id"]: r["language"] for r in found.collect()} == dict(enumerate(words))
+
+
 # Made-up personal data in the forms that the library looks for.
 PRIVATE = ["mail a.b+c@x-y.example.com, or a@b and @c.d", "ip 10.0.0.255 not 10.0.0.256 nor 1.2.3", "card 4111 1111 1111 1111 or 4111-1111-1111-1112", "call +1 (017) 555-7713. or +12", "x@y.z@q.r.s", "1.2.3.4.5.6.7.8"]
 
