@@ -30,6 +30,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IDENTIFIER = re.compile(r"[^\s\"'<>(),;:=]*[0-9][^\s\"'<>(),;:=]*")
 CONTEXT_CHARS = 80
+SPACES = "\t\n\v\f\r "
 
 Span = tuple[int, int, int]
 
@@ -89,6 +90,16 @@ def _other_identifiers(text: str, known: list[Span], least_digits: int) -> Itera
             yield m.start(), m.end()
 
 
+def words_before(text: str, start: int) -> list[str]:
+    """The whole words of a line that end before `start`, as far as the window reaches."""
+    begin = max(0, start - CONTEXT_CHARS)
+    _, line_break, line = text[begin:start].rpartition("\n")
+    words = line.split()
+    if begin and not line_break and words and text[begin - 1] not in SPACES and text[begin] not in SPACES:
+        del words[0]
+    return words
+
+
 def _pairs(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of two words in a row, and whether both belong to one text."""
     inside = np.ones(max(0, len(hashes) - 1), dtype=bool)
@@ -119,8 +130,8 @@ def personal_data(docs: DataFrame, settings: PersonalDataSettings | None = None)
                     own = []
                     others = [(s, e, -1) for s, e in _other_identifiers(text, known, settings.least_digits)]
                     for start, end, kind in [*((s, e, k) for s, k, e in known), *others]:
-                        before = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2].split()
-                        if len(before) >= 3 or len(before) == 2 and start <= CONTEXT_CHARS:
+                        before = words_before(text, start)
+                        if len(before) >= 2:
                             identifier = hashlib.blake2b(text[start:end].encode(), digest_size=8).digest()
                             own.append({"start": start, "end": end, "kind": kind, "identifier": int.from_bytes(identifier, "big", signed=True)})
                             contexts.append(" ".join(before[-2:]))

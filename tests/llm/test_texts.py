@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.language import identify
 from shelfwise.llm.licenses import bigrams, license_notices
 from shelfwise.llm.near_duplicates import NearDuplicateSettings, near_duplicates
-from shelfwise.llm.personal_data import PHONE, CARD, known_spans, luhn, named, personal_data, redact
+from shelfwise.llm.personal_data import PHONE, CARD, known_spans, luhn, named, personal_data, redact, words_before
 from shelfwise.llm.repeated_passages import sentences, without_repeated_passages
 from shelfwise.llm.token_lengths import default_vocabulary, length_histogram, token_lengths
 
@@ -133,6 +133,15 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert clean[12] == "again a login from <IP> today" and clean[13] == texts[13] and redact(docs).columns == docs.columns
 
 
+def test_contexts_may_start_a_line_anywhere(spark):
+    # Made-up members after a long first line.
+    intro = "words of an introduction " * 6
+    texts = [f"{intro}\nlogin from 10.0.0.{i}" for i in range(12)] + [f"{intro}\nlogin from AB-77123456"]
+    start = len(intro) + 12
+    assert {r["doc_id"]: r["spans"] for r in personal_data(table(spark, texts)).collect()}[12] == f"ip:{start}:{start + 11}"
+    assert words_before("x" * 100 + " to 5", 104) == ["to"] and words_before("a b " + "x" * 76 + " to 5", 84) == ["x" * 76, "to"]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, license_notices, without_repeated_passages, personal_data, redact, lambda d: token_lengths(d, default_vocabulary())])
 def test_empty_tables_and_repeated_rows(spark, operator):
     docs = table(spark, ODD)
