@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IDENTIFIER = re.compile(r"[^\s\"'<>(),;:=]*[0-9][^\s\"'<>(),;:=]*")
 CONTEXT_CHARS = 80
 SPACES = "\t\n\v\f\r "
+MARKS = "\"'<>(),;:="
+# Words end at spaces and after punctuation, which stays with them: `id=12` is `id=` and `12`.
+WORD = re.compile(f"[^{SPACES}{MARKS}]*+[{MARKS}]+|[^{SPACES}{MARKS}]+")
 
 Span = tuple[int, int, int]
 
@@ -92,14 +96,27 @@ def _other_identifiers(text: str, known: list[Span], least_digits: int) -> Itera
 
 def words_before(text: str, start: int) -> list[str]:
     """The whole words of a line that end before `start`, as far as the window reaches."""
+
+    def cuts_word(at: int) -> bool:
+        last, following = text[at - 1], text[at]
+        return last not in SPACES and following not in SPACES and (last not in MARKS or following in MARKS)
+
     begin = max(0, start - CONTEXT_CHARS)
     _, line_break, line = text[begin:start].rpartition("\n")
-    words = line.split()
-    if begin and not line_break and words and text[begin - 1] not in SPACES and text[begin] not in SPACES:
+    words = WORD.findall(line)
+    if words and cuts_word(start):
+        words.pop()
+    if words and begin and not line_break and cuts_word(begin):
         del words[0]
     return words
 
 
+def split_words(column: pa.Array) -> pa.Array:
+    """Texts with spaces between all words, and a word of its own for each line break."""
+    spaced = pc.replace_substring_regex(column.cast(pa.large_string()), f"([{MARKS}]+)", r"\1 ")
+    return pc.replace_substring(spaced, "\n", " \0 ")
+
+
 def _pairs(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of two words in a row, and whether both belong to one text."""
     inside = np.ones(max(0, len(hashes) - 1), dtype=bool)
@@ -179,7 +196,7 @@ def _good_patterns(uses: DataFrame, texts: DataFrame, settings: PersonalDataSett
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
         for batch in batches:
-            pairs, inside = _pairs(*word_hashes(batch.column(0)))
+            pairs, inside = _pairs(*word_hashes(split_words(batch.column(0))))
             found, n = np.unique(pairs[inside & wanted[pairs % FILTER_BITS]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["pattern", "n"])
 

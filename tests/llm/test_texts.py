@@ -142,6 +142,14 @@ def test_contexts_may_start_a_line_anywhere(spark):
     assert words_before("x" * 100 + " to 5", 104) == ["to"] and words_before("a b " + "x" * 76 + " to 5", 84) == ["x" * 76, "to"]
 
 
+def test_contexts_may_end_in_punctuation(spark):
+    # Made-up members.
+    starts = ["member id=", "reach me (", "write to <", "office phone:"]
+    texts = [f"{before}10.0.0.{i}" for before in starts for i in range(8)] + [f"{before}AB77123456" for before in starts]
+    found = {r["doc_id"]: r["spans"] for r in personal_data(table(spark, texts)).collect()}
+    assert [found[32 + i] for i in range(4)] == [f"ip:{len(before)}:{len(before) + 10}" for before in starts]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, license_notices, without_repeated_passages, personal_data, redact, lambda d: token_lengths(d, default_vocabulary())])
 def test_empty_tables_and_repeated_rows(spark, operator):
     docs = table(spark, ODD)
