@@ -3,6 +3,11 @@
 A window slides over the sentences of each text. Every run of consecutive sentences that is long
 enough is hashed, equal runs are joined over all documents, and sentences that lie in any but the
 first occurrence of a run are removed.
+
+Passages that begin or end within a sentence are found by words. Every window of `lone_words` words is
+marked by the smallest hash of the shorter word runs in it, so equal windows have equal marks. Only
+windows whose mark occurs more than once are hashed and joined themselves; together, the repeated
+ones cover each repeated passage to the word.
 """
 
 from __future__ import annotations
@@ -17,9 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .hashing import BASE, mix, word_hashes
 from .storage import stored
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|\Z)\s*")
+WORD = re.compile(r"[^\t\n\v\f\r ]+[\t\n\v\f\r ]*")
 RUNS = "doc_id long, text_hash long, low long, high long, start int, end int, first boolean"
 
 
@@ -99,14 +106,90 @@ def repeated_runs(docs: DataFrame, settings: PassageSettings | None = None) -> D
     return found.join(stored(repeated), ["low", "high"]).where("doc_id <> first_doc or not first").select("doc_id", "text_hash", "start", "end")
 
 
+def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` words from each word on."""
+    if len(hashes) < size:
+        return hashes[:0]
+    out, at, length = np.full(len(hashes) - size + 1, size, dtype=np.uint64), 0, 1
+    while length <= size:
+        if size & length:
+            out = mix(out * np.uint64(BASE) + hashes[at : at + len(out)])
+            at += length
+        hashes = mix(hashes[:-length] * np.uint64(BASE) + hashes[length:])
+        length *= 2
+    return out
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest or largest of the `size` values from each place on."""
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        values = pick(values[:-step], values[step:])
+        length += step
+    return values
+
+
+def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of half a window, and the smallest of them in each window of `size` words."""
+    short = _run_hashes(hashes, size // 2)
+    return short, _sliding(np.minimum, short, size - size // 2 + 1)
+
+
+def repeated_words(docs: DataFrame, settings: PassageSettings | None = None) -> DataFrame:
+    """Words in repeats of `lone_words` words or more: `doc_id`, `text_hash`, `start` and `end` (exclusive) in words.
+
+    A repeat that overlaps its first occurrence in the same text starts after it.
+    """
+    size = (settings or PassageSettings()).lone_words
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.lower(F.col("text").cast("string")).alias("text"))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), 200):
+                part = batch.slice(begin, 200)
+                hashes, at = word_hashes(part.column(2))
+                if len(hashes) < size:
+                    continue
+                row = np.repeat(np.arange(len(part)), np.diff(at))
+                short, marks = _marks(hashes, size)
+                marks = np.where(row[: len(marks)] == row[size - 1 :], marks, np.uint64(0))
+                around = np.zeros(len(short) - len(marks), dtype=np.uint64)
+                chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate([around, marks, around]), len(around) + 1) == short)
+                take = pa.array(row[chosen])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(take), part.column(1).take(take), pa.array(short[chosen].view(np.int64))], ["doc_id", "text_hash", "mark"])
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                hashes, _ = word_hashes(batch.column(2).slice(i, 1))
+                wanted = batch.column(3)[i].values.to_numpy().view(np.uint64)
+                start = np.flatnonzero(np.isin(_marks(hashes, size)[1], wanted))
+                low, high = (_run_hashes(h, size)[start].view(np.int64) for h in (hashes, mix(hashes + np.uint64(1))))
+                _, first, same = np.unique(low, return_index=True, return_inverse=True)
+                take = pa.array(np.full(len(start), i))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take), pa.array(low), pa.array(high), pa.array(start.astype(np.int32)), pa.array(start[first][same].astype(np.int32))], ["doc_id", "text_hash", "low", "high", "start", "origin"])
+
+    marks = stored(texts.mapInArrow(marked, "doc_id long, text_hash long, mark long"))
+    common = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"))
+    chosen = stored(marks.join(common, "mark").groupBy("doc_id", "text_hash").agg(F.collect_set("mark").alias("marks")))
+    found = stored(texts.join(chosen, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "marks").mapInArrow(windows, "doc_id long, text_hash long, low long, high long, start int, origin int"))
+    repeated = found.groupBy("low", "high").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = found.join(stored(repeated), ["low", "high"]).where("doc_id <> first_doc or start > origin")
+    start = F.when(F.col("doc_id") == F.col("first_doc"), F.greatest("start", F.col("origin") + size)).otherwise(F.col("start"))
+    return later.select("doc_id", "text_hash", start.alias("start"), (F.col("start") + size).alias("end"))
+
+
 def without_repeated_passages(docs: DataFrame, settings: PassageSettings | None = None) -> DataFrame:
-    """The documents (`doc_id`, `text`) without sentences that repeat earlier passages.
+    """The documents (`doc_id`, `text`) without passages that repeat earlier ones.
 
-    Returns `doc_id`, `text`, `n_sentences` and `n_removed`, one row for each input row. NULL and
+    Returns `doc_id`, `text`, `n_sentences` and `n_removed` (sentences of which nothing is left), one
+    row for each input row. NULL and
     empty texts stay as they are. Rows that share an id and a text are one document; rows without id
     aren't compared.
     """
-    spans = repeated_runs(docs, settings).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    found = repeated_runs(docs, settings).withColumn("words", F.lit(False)).unionByName(repeated_words(docs, settings).withColumn("words", F.lit(True)))
+    spans = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "words")).alias("spans"))
     spans = stored(spans).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     joined = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
 
@@ -116,10 +199,23 @@ def without_repeated_passages(docs: DataFrame, settings: PassageSettings | None
             for text, spans in zip(batch.column(1), batch.column(2)):
                 text = text.as_py()
                 parts = sentences(text or "")
-                gone = {i for s in spans.as_py() or [] for i in range(s["start"], s["end"])}
-                texts.append("".join(p for i, p in enumerate(parts) if i not in gone) if gone else text)
                 totals.append(len(parts))
-                removed.append(len(gone))
+                if not spans.is_valid:
+                    texts.append(text)
+                    removed.append(0)
+                    continue
+                ends = np.cumsum([0, *map(len, parts)])
+                words = np.array([*(m.start() for m in WORD.finditer(text)), len(text)])
+                # How many spans begin less how many end at each character.
+                turns = np.zeros(len(text) + 1, dtype=np.int64)
+                start, end, by_words = (spans.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                for places, own in ((ends, ~by_words), (words, by_words)):
+                    np.add.at(turns, places[start[own]], 1)
+                    np.add.at(turns, places[end[own]], -1)
+                left = np.concatenate([[0], np.cumsum(np.cumsum(turns[:-1]) == 0)])
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], np.diff(left), [0]])))
+                texts.append("".join(text[a:b] for a, b in edges.reshape(-1, 2).tolist()))
+                removed.append(int((left[ends[1:]] == left[ends[:-1]]).sum()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_sentences", "n_removed"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

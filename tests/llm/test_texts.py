@@ -74,6 +74,17 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert all("".join(sentences(t or "")) == (t or "") for t in texts + ODD)
 
 
+def test_passages_copied_from_mid_sentence_go(spark):
+    rng = random.Random(6)
+    words = lambda n: "".join(f"{rng.random()} ".replace(".", "") for _ in range(n))
+    passage, short, loop = words(45) + "end. " + words(15), words(49), words(10) * 12
+    own = [words(20) for _ in range(8)]
+    texts = [own[0] + passage + own[1], own[2] + passage + own[3], own[4] + short + own[5], own[6] + short + own[7], loop]
+    rows = {r["doc_id"]: r["text"] for r in without_repeated_passages(table(spark, texts)).collect()}
+    assert rows[1] == own[2] + own[3] and all(rows[i] == texts[i] for i in (0, 2, 3))
+    assert rows[4] == " ".join(loop.split()[:50]) + " "  # the first whole window
+
+
 def test_token_histogram_answers_totals(spark):
     docs = table(spark, ["hello world", "hello", "a longer text, with more words in it."] * 3 + ODD)
     lengths = [r["length"] for r in token_lengths(docs, default_vocabulary()).collect()]
