@@ -1,9 +1,9 @@
 """Licence notices in texts, by the Dice coefficient over word bigrams.
 
-Each line and each paragraph of a text is normalised to words and compared with the licence
-templates that its length allows: two sets of a and b bigrams cannot reach a coefficient t unless the
+Each run of neighbouring sentences or lines in a paragraph is normalised to words and compared with
+the licence templates that its length allows: two sets of a and b bigrams cannot reach a coefficient t unless the
 smaller holds at least t / (2 - t) of the larger. Everything is one Spark SQL projection, so texts
-are never shuffled. Bigrams that a text repeats count each time in its size, but once as common.
+are never shuffled. Texts without any of the bigrams that a notice cannot lack are skipped. Bigrams that a text repeats count each time in its size, but once as common.
 """
 
 from __future__ import annotations
@@ -37,26 +37,39 @@ def bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def _needed(known: list[tuple[str, list[str]]], ratio: float) -> str:
+    """A pattern that is in every text close to a template: at least `ratio` of a template's bigrams are."""
+    some = {g for _, grams in known for g in sorted(grams, key=len, reverse=True)[: int(len(grams) * (1 - ratio) + 1e-9) + 1]}
+    return r"(?:^|[ \n])(?:" + "|".join(sorted(g.replace(" ", r"[ \n]+") for g in some)) + r")(?:$|[ \n])"
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
-    """Licences that documents (`doc_id`, `text`) mention in a line or paragraph close to a template.
+    """Licences that documents (`doc_id`, `text`) mention in sentences or lines close to a template.
 
-    Returns `doc_id`, `license`, `dice` (of the closest template) and `n_notices`, one row for each
-    document and licence. Texts that are NULL, empty or shorter than two words have no notices; rows
-    that share an id are one document.
+    Returns `doc_id`, `license`, `dice` (of the closest template) and `n_notices` (different ones; of
+    those that overlap, the closest), one row for each document and licence. Texts that are NULL, empty
+    or shorter than two words have no notices; rows that share an id are one document.
     """
     known = [(name, bigrams(text)) for name, text in templates or TEMPLATES]
     ratio = least / (2 - least)
-    fewest, most = min(len(g) for _, g in known) * ratio, max(len(g) for _, g in known) / ratio
+    fewest, most = max(1, min(len(g) for _, g in known) * ratio), max(len(g) for _, g in known) / ratio
     literal = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*[F.lit(g) for g in grams]).alias("grams")) for name, grams in known])
-    clean = F.regexp_replace(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{N}\n]+", " ")
-    lines = F.transform(F.split(clean, "\n"), lambda line: F.trim(line))
-    paragraphs = F.transform(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda p: F.trim(F.replace(p, F.lit("\n"), F.lit(" "))))
-    # Words are one space apart, so the spaces count the bigrams before any is made.
-    spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
-    sized = F.filter(F.array_distinct(F.concat(lines, paragraphs)), lambda part: spaces(part).between(max(1, fewest), most))
-    pair = lambda words: F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat(a, F.lit(" "), b))
-    sized = docs.select("doc_id", F.explode(F.transform(sized, lambda part: pair(F.split(part, " ")))).alias("pairs"))
+    text, needed = F.lower(F.col("text").cast("string")), _needed(known, ratio)
+    words_of = lambda column: F.regexp_replace(column, r"[^\p{L}\p{N}\n]+", " ")
+    likely = docs.where(words_of(text).rlike(needed))
+    paragraphs = likely.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(text, r"\n(?:[^\p{L}\p{N}\n]*\n)+")).alias("paragraph", "part")).where(words_of("part").rlike(needed))
+    units = F.filter(F.transform(F.split("part", r"(?<=[.!?])[\"')\]]*\s+|\n"), lambda u: F.trim(F.regexp_replace(u, r"[^\p{L}\p{N}]+", " "))), lambda u: u != "")
+    ends = F.aggregate("units", F.array(F.lit(0)), lambda s, u: F.concat(s, F.array(F.element_at(s, -1) + F.size(F.split(u, " ")))))
+    cut = paragraphs.withColumn("units", units).withColumn("ends", ends).withColumn("words", F.split(F.array_join("units", " "), " "))
+    # A run of n words has n - 1 bigrams.
+    runs = F.flatten(F.transform("ends", lambda a: F.transform(F.filter("ends", lambda b: (b - a - 1).between(fewest, most)), lambda b: F.struct(a.alias("start"), b.alias("end")))))
+    each = cut.select("doc_id", "text_hash", "paragraph", "words", F.inline(runs)).withColumn("words", F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")))
+    pairs = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat(a, F.lit(" "), b))
+    sized = each.select("doc_id", F.struct("text_hash", "paragraph", "start", "end", F.xxhash64("words").alias("run")).alias("place"), F.explode(F.array(pairs)).alias("pairs"))
     near = F.filter(literal, lambda t: (F.size(t["grams"]) >= F.size("pairs") * ratio) & (F.size("pairs") >= F.size(t["grams"]) * ratio))
     scored = F.transform(near, lambda t: F.struct(t["license"].alias("license"), (F.size(F.array_intersect("pairs", t["grams"])) * 2 / (F.size("pairs") + F.size(t["grams"]))).alias("dice")))
-    found = sized.select("doc_id", F.inline(F.filter(scored, lambda s: s["dice"] >= least)))
-    return found.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"), F.count("*").alias("n_notices"))
+    found = sized.select("doc_id", "place", F.inline(F.filter(scored, lambda s: s["dice"] >= least)))
+    of_paragraph = found.groupBy("doc_id", "license", "place.text_hash", "place.paragraph").agg(F.collect_set(F.struct("dice", "place.start", "place.end", "place.run")).alias("hits"))
+    better = lambda o, h: (o["start"] < h["end"]) & (h["start"] < o["end"]) & ((o["dice"] > h["dice"]) | (o["dice"] == h["dice"]) & (o["start"] < h["start"]))
+    best = F.filter("hits", lambda h: ~F.exists("hits", lambda o: better(o, h)))
+    return of_paragraph.select("doc_id", "license", F.inline(best)).groupBy("doc_id", "license").agg(F.max("dice").alias("dice"), F.count_distinct("run").alias("n_notices"))

@@ -61,6 +61,12 @@ def test_licenses_match_the_coefficient(spark):
     assert found[1, "MIT"] == pytest.approx(2 * len(a & b) / (len(a) + len(b)))
 
 
+def test_licenses_within_a_line(spark):
+    texts = ["Copyright 2024 Example Authors. Released under the MIT License. See the file LICENSE for details.", "Some words first. This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/. And more words follow here, on and on."]
+    found = [tuple(r) for r in license_notices(table(spark, texts)).orderBy("doc_id").collect()]
+    assert [(i, name, n) for i, name, _, n in found] == [(0, "MIT", 1), (1, "MPL-2.0", 1)] and found[0][2] == 1.0
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     rng = random.Random(1)
     sentence = lambda: " ".join(str(rng.random()) for _ in range(11)).replace(".", "") + ". "
