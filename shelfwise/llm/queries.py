@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .alignment import default_tokenizers, token_alignment
 from .language import identify, page_evidence
+from .lattice import default_subwords, text_likelihoods
 from .licenses import license_notices
 from .mixing import mix_plan
 from .near_duplicates import NearDuplicateSettings, near_duplicates
@@ -82,3 +84,14 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of document lengths in tokens, with running sums for every context limit."""
     return length_histogram(token_lengths(_table(spark, data_dir, "documents"), default_vocabulary()))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document, learnt from all but one in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return text_likelihoods(_table(spark, data_dir, "documents"), held_out, default_subwords())
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each document."""
+    return token_alignment(_table(spark, data_dir, "documents"), default_tokenizers())
