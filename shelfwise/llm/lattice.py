@@ -51,6 +51,30 @@ class Subwords:
     longest: int
 
 
+class Lookup:
+    """Finds subwords by hash in a table that the top bits of the hash lead into."""
+
+    BITS = 18
+
+    def __init__(self, subwords: Subwords):
+        self.hashes, self.longest = np.append(subwords.hashes, np.uint64(0)), subwords.longest
+        places = subwords.hashes >> np.uint64(64 - self.BITS)
+        self.table = np.full(1 << self.BITS, -1, dtype=np.int32)
+        self.table[places] = np.arange(len(places))
+        # Places that several subwords share need a search of their own.
+        self.shared = np.bincount(places.astype(np.int64), minlength=1 << self.BITS) > 1
+        self.index = pd.Index(subwords.hashes)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each subword, or -1."""
+        places = (hashes >> np.uint64(64 - self.BITS)).view(np.int64)
+        found = self.table.take(places)
+        found = np.where(self.hashes.take(found) == hashes, found, -1)
+        again = np.nonzero(self.shared.take(places))
+        found[again] = self.index.get_indexer(hashes[again])
+        return found
+
+
 def default_subwords() -> str:
     """The piece vocabulary in the folder that `TOKENIZER_DIR` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -69,51 +93,53 @@ def read_subwords(path: str) -> Subwords:
     texts = dict.fromkeys(pieces.id_to_piece(i).replace("▁", " ").encode() for i in ranked)
     texts |= dict.fromkeys(bytes([i]) for i in range(256))
     weights = 1 / np.arange(2, len(texts) + 2)
-    hashes = np.array([_edge_sums(np.frombuffer(t, np.uint8)[None], len(t))[-1][0, 0] for t in texts])
-    return Subwords(mix(hashes), np.log(weights / weights.sum()), max(map(len, texts)))
+    hashes = np.array([edge_hashes(np.frombuffer(t, np.uint8)[:, None], len(t))[-1][0, 0] for t in texts])
+    return Subwords(hashes, np.log(weights / weights.sum()), max(map(len, texts)))
 
 
-def _edge_sums(words: np.ndarray, longest: int) -> list[np.ndarray]:
-    """For each size from 1 on, a number for the bytes of that size from each place on; words stand in rows."""
-    letters = words.astype(np.uint64) + np.uint64(1)
+def edge_hashes(words: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each size from 1 on, a hash of the bytes of that size from each place on; words stand in columns."""
+    letters = mix(words.astype(np.uint64) + np.uint64(1))
     sums = [letters]
-    for size in range(2, min(longest, words.shape[1]) + 1):
-        sums.append(sums[-1][:, :-1] * np.uint64(BASE) + letters[:, size - 1 :])
+    for size in range(2, min(longest, len(words)) + 1):
+        sums.append(sums[-1][:-1] * np.uint64(BASE) + letters[size - 1 :])
     return sums
 
 
-def _edges(words: np.ndarray, index: pd.Index, longest: int) -> list[np.ndarray]:
-    """For each size from 1 on, the subword that covers that many bytes from each place on, or -1."""
-    return [index.get_indexer(mix(sums).ravel()).reshape(sums.shape) for sums in _edge_sums(words, longest)]
-
-
-def _log_sum(parts: list[np.ndarray]) -> np.ndarray:
-    top = np.maximum(np.max(parts, axis=0), -1e300)
-    return np.log(np.sum(np.exp(np.array(parts) - top), axis=0)) + top
+def _log_sum(parts: np.ndarray) -> np.ndarray:
+    top = parts.max(axis=0)
+    parts -= top
+    return np.log(np.exp(parts, out=parts).sum(axis=0)) + top
 
 
-def forward(edges: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Logarithm of the summed weight of all paths from the start to each place, a column for each place.
+def forward(edges: list[np.ndarray]) -> np.ndarray:
+    """Logarithm of the summed weight of all paths from the start to each place, a row for each place.
 
-    `weights` ends with the weight of a missing edge, minus infinity.
+    `edges` has the logarithms of the weights of all edges of each size, minus infinity where there is none.
     """
-    n, length = edges[0].shape
+    length, n = edges[0].shape
     sums = np.zeros((length + 1, n))
     for at in range(1, length + 1):
-        sums[at] = _log_sum([sums[at - k] + weights[edges[k - 1][:, at - k]] for k in range(1, min(len(edges), at) + 1)])
+        parts = np.empty((min(len(edges), at), n))
+        for k in range(len(parts)):
+            np.add(sums[at - k - 1], edges[k][at - k - 1], out=parts[k])
+        sums[at] = _log_sum(parts)
     return sums
 
 
-def _backward(edges: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    n, length = edges[0].shape
+def _backward(edges: list[np.ndarray]) -> np.ndarray:
+    length, n = edges[0].shape
     sums = np.zeros((length + 1, n))
     for at in range(length - 1, -1, -1):
-        sums[at] = _log_sum([sums[at + k] + weights[edges[k - 1][:, at]] for k in range(1, min(len(edges), length - at) + 1)])
+        parts = np.empty((min(len(edges), length - at), n))
+        for k in range(len(parts)):
+            np.add(sums[at + k + 1], edges[k][at], out=parts[k])
+        sums[at] = _log_sum(parts)
     return sums
 
 
 def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of words of equal length, and their bytes in rows, in parts of bounded size."""
+    """Places of words of equal length, and their bytes in columns, in parts of bounded size."""
     sizes = np.array([len(w) for w in words])
     order = np.argsort(sizes, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
@@ -121,7 +147,7 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             step = max(1, CELLS // (16 * int(sizes[own[0]])))
             for at in range(0, len(own), step):
                 part = own[at : at + step]
-                yield part, np.frombuffer(b"".join(words[i] for i in part), np.uint8).reshape(len(part), -1)
+                yield part, np.frombuffer(b"".join(words[i] for i in part), np.uint8).reshape(len(part), -1).T.copy()
 
 
 def subword_scores(words: list[bytes], models: list[Subwords]) -> np.ndarray:
@@ -129,26 +155,28 @@ def subword_scores(words: list[bytes], models: list[Subwords]) -> np.ndarray:
 
     Words begin with a space. The models differ in their weights only.
     """
-    index, longest = pd.Index(models[0].hashes), models[0].longest
-    weights = [np.append(m.weights, -np.inf) for m in models]
+    lookup, weights = Lookup(models[0]), [np.append(m.weights, -np.inf) for m in models]
     out = np.zeros((len(models), len(words)))
-    for own, rows in _by_length(words):
-        edges = _edges(rows, index, longest)
+    for own, letters in _by_length(words):
+        edges = [lookup(h) for h in edge_hashes(letters, lookup.longest)]
         for k in range(len(models)):
-            out[k, own] = forward(edges, weights[k])[-1]
+            out[k, own] = forward([weights[k].take(e) for e in edges])[-1]
     return out
 
 
 def expected_uses(words: list[bytes], subwords: Subwords) -> np.ndarray:
     """How often each subword is used, on average over all ways to build each word."""
-    index, weights = pd.Index(subwords.hashes), np.append(subwords.weights, -np.inf)
+    lookup, weights = Lookup(subwords), np.append(subwords.weights, -np.inf)
     uses = np.zeros(len(weights))
-    for _, rows in _by_length(words):
-        edges = _edges(rows, index, subwords.longest)
-        before, after = forward(edges, weights), _backward(edges, weights)
-        for k, own in enumerate(edges, 1):
-            share = np.exp(before[:-k].T + weights[own] + after[k:].T - before[-1][:, None])
-            uses += np.bincount(np.where(own < 0, len(weights) - 1, own).ravel(), share.ravel(), len(weights))
+    for _, letters in _by_length(words):
+        edges = [lookup(h) for h in edge_hashes(letters, lookup.longest)]
+        own = [weights.take(e) for e in edges]
+        before, after = forward(own), _backward(own)
+        after -= before[-1]
+        for k, (edge, weight) in enumerate(zip(edges, own), 1):
+            there = np.flatnonzero(edge >= 0)
+            share = np.exp(before[:-k].take(there) + weight.take(there) + after[k:].take(there))
+            uses += np.bincount(edge.take(there), share, len(weights))
     return uses[:-1]
 
 

@@ -17,8 +17,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.alignment import _pieces, common_ends, default_tokenizers, token_alignment
 from shelfwise.llm.keyed_sums import keyed_sums
-from shelfwise.llm.hashing import mix
-from shelfwise.llm.lattice import Subwords, _edge_sums, default_subwords, expected_uses, read_subwords, subword_scores, text_likelihoods
+from shelfwise.llm.lattice import Subwords, default_subwords, edge_hashes, expected_uses, read_subwords, subword_scores, text_likelihoods
 from shelfwise.llm.spelling import SpellingSettings, spelling_forms
 from shelfwise.llm.storage import stored
 
@@ -32,8 +31,8 @@ def documents(spark, texts):
 
 def subwords(weights):
     own = {bytes([i]): 1e-6 for i in range(256)} | weights
-    hashes = np.array([_edge_sums(np.frombuffer(t, np.uint8)[None], len(t))[-1][0, 0] for t in own])
-    return own, Subwords(mix(hashes), np.log(list(own.values())), max(map(len, own)))
+    hashes = np.array([edge_hashes(np.frombuffer(t, np.uint8)[:, None], len(t))[-1][0, 0] for t in own])
+    return own, Subwords(hashes, np.log(list(own.values())), max(map(len, own)))
 
 
 def splits(word, weights):
