@@ -23,6 +23,12 @@ LABEL = "sales_quantity"
 NON_FEATURES = ("sales_quantity", "date", "product_id", "store_id", "revenue")
 
 
+def _relative_difference(a: str, b: str, base: str):
+    """(a - b) / base to 4 places; numbers too large for decimals are divided as doubles."""
+    exact = rounded(exact_ratio(exact_difference(a, b), base), 4)
+    return F.coalesce(exact, F.round(F.try_divide(F.col(a) - F.col(b), F.col(base)), 4))
+
+
 def demand_features(clean: DataFrame) -> DataFrame:
     """Each clean demand row with its derived features; one output row per input row.
 
@@ -30,7 +36,8 @@ def demand_features(clean: DataFrame) -> DataFrame:
     (NULL on a NULL input or a zero divisor), revenue is quantity × price
     rounded to 2 places, promo_flag is 0/1 with NULL as 0, and
     promo_x_elasticity is the elasticity on promoted rows and 0 otherwise.
-    Arithmetic is exact decimal, rounded half away from zero.
+    Arithmetic is exact decimal, rounded half away from zero, and in doubles
+    where a number is too large for that.
     """
     s = stg_demand(clean)
     promoted = F.coalesce(F.col("promotions"), F.lit(False))
@@ -38,11 +45,10 @@ def demand_features(clean: DataFrame) -> DataFrame:
         "product_id", "store_id", "date", "sales_quantity", "price", "promotions",
         *LABEL_COLUMNS,
         "price_opt", "competitor_prices", "elasticity_index", "has_pricing_data",
-        rounded(exact_ratio(exact_difference("price", "competitor_prices"), "competitor_prices"), 4)
-        .alias("price_vs_competitor_pct"),
-        rounded(exact_ratio(exact_difference("price", "price_opt"), "price"), 4).alias("discount_pct"),
+        _relative_difference("price", "competitor_prices", "competitor_prices").alias("price_vs_competitor_pct"),
+        _relative_difference("price", "price_opt", "price").alias("discount_pct"),
         F.when(promoted, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("promo_flag"),
-        rounded(exact_product("sales_quantity", "price"), 2).alias("revenue"),
+        F.coalesce(rounded(exact_product("sales_quantity", "price"), 2), F.round(F.col("sales_quantity") * F.col("price"), 2)).alias("revenue"),
         F.when(promoted & F.col("elasticity_index").isNotNull(), F.col("elasticity_index"))
         .otherwise(F.lit(0.0))
         .alias("promo_x_elasticity"),

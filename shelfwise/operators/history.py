@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import KEY
-from shelfwise.functions.exact import exact_mean, exact_sum, mean_of
+from shelfwise.functions.exact import exact_mean, exact_sum, mean_of, sum_again, sum_value
 
 
 def demand_lag_features(demand: DataFrame) -> DataFrame:
@@ -28,18 +28,18 @@ def demand_lag_features(demand: DataFrame) -> DataFrame:
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def sold_within(number: int):
-        return F.coalesce(F.sum("_units").over(by_day.rangeBetween(-number, -1)).cast("double"), F.lit(0.0))
+        return F.coalesce(sum_value(sum_again("_units", by_day.rangeBetween(-number, -1))), F.lit(0.0))
 
     return days.select(
         *KEY,
         "date",
-        F.col("_units").cast("double").alias("units"),
+        sum_value(F.col("_units")).alias("units"),
         F.count(F.lit(1)).over(earlier).alias("earlier_dates"),
         (F.col("_day") - F.lag("_day").over(by_day)).alias("days_since_last"),
-        F.lag("_units").over(by_day).cast("double").alias("last_units"),
+        sum_value(F.lag("_units").over(by_day)).alias("last_units"),
         sold_within(7).alias("units_7d"),
         sold_within(28).alias("units_28d"),
-        mean_of(F.sum("_units").over(earlier), F.count("_units").over(earlier)).alias("mean_units"),
+        mean_of(sum_again("_units", earlier), F.count(sum_value(F.col("_units"))).over(earlier)).alias("mean_units"),
     )
 
 
@@ -82,7 +82,7 @@ def forecast_demand(demand: DataFrame, origin: dt.date = dt.date(2024, 10, 1), m
 
     def sold(start: dt.date, end: dt.date):
         within = (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
-        return F.coalesce(exact_sum(F.when(within, F.col("sales_quantity"))).cast("double"), F.lit(0.0))
+        return F.coalesce(sum_value(exact_sum(F.when(within, F.col("sales_quantity")))), F.lit(0.0))
 
     known = demand.where(F.col("product_id").isNotNull() & F.col("store_id").isNotNull() & F.col("date").isNotNull())
     starts = [_month_after(origin, m) for m in range(months)]

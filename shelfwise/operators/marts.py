@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from shelfwise import KEY
 from shelfwise.functions.calendar import month_key, week_key
-from shelfwise.functions.exact import as_exact, exact_mean, exact_product_sum, exact_sum, mean_of, rounded
+from shelfwise.functions.exact import exact_mean, exact_product_sum, exact_sum, mean_of, rounded_value, sum_again, sum_value
 from shelfwise.operators.cleaning import CLEAN_DEMAND_COLUMNS, IMPUTED_LABELS, UNKNOWN, pair_means, pricing_by_pair
 from shelfwise.sources.ingest import INVENTORY_COLUMNS, PRICING_COLUMNS
 
@@ -127,9 +127,9 @@ def period_sums() -> list:
 
 def finish_period(df: DataFrame) -> DataFrame:
     return (
-        df.withColumn("total_units", F.col("_units").cast("double"))
+        df.withColumn("total_units", sum_value(F.col("_units")))
         .withColumn("avg_price", mean_of(F.col("_price_sum"), F.col("_price_n"), 2))
-        .withColumn("total_revenue", rounded(F.col("_revenue"), 2))
+        .withColumn("total_revenue", sum_value(F.col("_revenue"), 2))
     )
 
 
@@ -164,10 +164,10 @@ def month_trend_parts(clean: DataFrame) -> DataFrame:
 def combine_month_trends(per_trend: DataFrame) -> DataFrame:
     """Monthly mart rows from per-trend partial sums: adds them up and picks the dominant trend."""
     per_month = per_trend.groupBy(*KEY, "sales_month").agg(
-        F.sum("_units").alias("_units"),
-        F.sum("_price_sum").alias("_price_sum"),
+        sum_again("_units").alias("_units"),
+        sum_again("_price_sum").alias("_price_sum"),
         F.sum("_price_n").alias("_price_n"),
-        F.sum("_revenue").alias("_revenue"),
+        sum_again("_revenue").alias("_revenue"),
         F.sum("promo_days").alias("promo_days"),
         _dominant("demand_trend", "_rows").alias("_trend"),
     )
@@ -211,9 +211,9 @@ def demand_summary_parts() -> list:
 def finish_demand_summary(parts: DataFrame) -> DataFrame:
     return parts.select(
         *KEY,
-        F.col("_units").cast("double").alias("total_units_sold"),
+        sum_value(F.col("_units")).alias("total_units_sold"),
         mean_of(F.col("_price_sum"), F.col("_price_n"), 2).alias("avg_demand_price"),
-        rounded(F.col("_revenue"), 2).alias("total_revenue"),
+        sum_value(F.col("_revenue"), 2).alias("total_revenue"),
         mean_of(F.col("_elasticity_sum"), F.col("_elasticity_n"), 3).alias("avg_elasticity"),
         "promo_days",
         "rows_with_pricing_data",
@@ -248,10 +248,10 @@ def _summary_columns() -> list:
     """The demand summary of a pair from its pair_demand_parts and its unrounded pricing means."""
     return [
         *KEY,
-        F.col("_units").cast("double").alias("total_units_sold"),
+        sum_value(F.col("_units")).alias("total_units_sold"),
         mean_of(F.col("_price_sum"), F.col("_price_n"), 2).alias("avg_demand_price"),
-        rounded(F.col("_revenue"), 2).alias("total_revenue"),
-        rounded(as_exact("elasticity_index"), 3).alias("avg_elasticity"),
+        sum_value(F.col("_revenue"), 2).alias("total_revenue"),
+        rounded_value("elasticity_index", 3).alias("avg_elasticity"),
         "promo_days",
         F.when(F.col("price_opt").isNotNull(), F.col("total_demand_rows")).otherwise(F.lit(0)).cast("bigint")
         .alias("rows_with_pricing_data"),
@@ -335,7 +335,6 @@ def product_store_overview(clean: DataFrame, inventory: DataFrame, pricing: Data
 
 
 __all__ = [
-    "as_exact",
     "attach_position",
     "combine_month_trends",
     "demand_summary_from_sources",

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, features, marts
+from shelfwise.operators import cleaning, features, history, marts, restocking
 from shelfwise.plans import jobs, queries
 from shelfwise.session import warehouse_root
 from shelfwise.sources.warehouse import Warehouse
@@ -62,6 +62,26 @@ def test_very_large_and_very_precise_numbers(spark):
     assert features.demand_features(clean).first()["revenue"] == 3e13
 
 
+@pytest.mark.parametrize("large", [1e14, 1e21, 1e30, 1e200])
+def test_numbers_of_any_size_are_summed(spark, large):
+    demand = spark.createDataFrame(
+        [(1, "2024-01-01", 2, 2.0, large, True, None, None, "Stable", "Regular", None), (1, "2024-01-02", 2, 4.0, 1.0, True, None, None, "Stable", "Regular", None)],
+        "product_id long, date string, store_id long, sales_quantity double, price double, promotions boolean, seasonality_factors string, external_factors string, demand_trend string, customer_segments string, received_at timestamp",
+    ).withColumn("date", F.to_date("date"))
+    pricing = spark.createDataFrame([(1, 2, large, 4.0, 0.0, 5.0, large)], "product_id long, store_id long, price double, competitor_prices double, discounts double, sales_volume double, elasticity_index double")
+    stock = spark.createDataFrame([(1, 2, large, 3.0, 1.0, 1.0, 5.0)], "product_id long, store_id long, stock_levels double, supplier_lead_time_days double, stockout_frequency double, reorder_point double, warehouse_capacity double")
+    clean = cleaning.enrich_with_pricing(demand, pricing)
+    for mart in (marts.weekly_sales(clean), marts.monthly_sales(clean)):
+        row = mart.first()
+        assert (row["total_units"], row["avg_price"], row["total_revenue"]) == (6.0, pytest.approx(large / 2), pytest.approx(2 * large))
+    for row in (marts.overview_from_sources(demand, stock, pricing).first(), marts.product_store_overview(clean, stock, pricing).first()):
+        assert (row["total_revenue"], row["avg_listed_price"], row["avg_stock_levels"], row["avg_elasticity"]) == (pytest.approx(2 * large), pytest.approx(large), pytest.approx(large), pytest.approx(large))
+    row = features.demand_features(clean).orderBy("date").first()
+    assert (row["revenue"], row["price_vs_competitor_pct"], row["discount_pct"]) == (pytest.approx(2 * large), pytest.approx(large / 4), 0.0)
+    assert history.demand_lag_features(demand.withColumn("sales_quantity", F.col("price"))).agg(F.max("units_7d")).first()[0] == pytest.approx(large)
+    assert restocking.restocking_schedule(demand, stock).count() == 1
+
+
 def test_a_cluster_needs_shared_storage():
     def session(master, folder):
         return SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=SimpleNamespace(master=master))
