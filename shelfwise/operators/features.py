@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.exact import exact_difference, exact_product, exact_ratio, rounded
+from shelfwise.functions.exact import exact_difference, exact_product, exact_ratio, exact_sum, rounded, sum_value
 from shelfwise.functions.schema import columns_of_kind
 from shelfwise.operators.marts import stg_demand
 from shelfwise.operators.ranking import positions_within
@@ -134,3 +134,32 @@ def align_categories(train: DataFrame, test: DataFrame, columns=LABEL_COLUMNS) -
     seen = indexed.select("feature", "value", (F.col("_pos") - F.lit(1)).cast("int").alias("index"), "train_rows", "test_rows")
     unseen = counts.where(~in_train).select("feature", "value", F.lit(None).cast("int").alias("index"), "train_rows", "test_rows")
     return seen.unionByName(unseen)
+
+
+def sales_by_label(train: DataFrame, smoothing: float = 10.0, columns=LABEL_COLUMNS) -> DataFrame:
+    """The mean sales of every label value in train, drawn towards the overall mean where rows are few.
+
+    Returns (feature, value, train_rows, encoded) for each distinct value, NULL being one. train_rows
+    counts rows with a label; encoded is as if `smoothing` more rows had sold the mean. It is NULL if
+    no row has a label.
+    """
+    long = train.select(LABEL, *columns).unpivot([LABEL], list(columns), "feature", "value")
+    sums = long.groupBy("feature", "value").agg(F.count(LABEL).alias("train_rows"), exact_sum(LABEL).alias("_sum"))
+    mean = train.agg(F.try_divide(sum_value(exact_sum(LABEL)), F.count(LABEL))).first()[0]
+    total = F.coalesce(sum_value(F.col("_sum")), F.lit(0.0)) + F.lit(smoothing) * F.lit(mean).cast("double")
+    encoded = F.coalesce(F.try_divide(total, F.col("train_rows") + F.lit(smoothing)), F.lit(mean).cast("double"))
+    return sums.select("feature", "value", "train_rows", encoded.alias("encoded"))
+
+
+def encode_by_sales(rows: DataFrame, encodings: DataFrame, mean: float | None, columns=LABEL_COLUMNS) -> DataFrame:
+    """Replace each label column by the encoded number of its value; values that train lacks get the mean.
+
+    Both tables should be stored ones: Spark can then split a value that many rows hold over several
+    tasks, and sends the encodings to every task if they are small.
+    """
+    out = rows
+    for column in columns:
+        own = encodings.where(F.col("feature") == column).select(F.col("value").alias("_value"), F.col("encoded").alias(f"_{column}"))
+        out = out.join(own, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+    number = {c: F.coalesce(F.col(f"_{c}"), F.lit(mean).cast("double")).alias(c) for c in columns}
+    return out.select(*[number.get(c, F.col(c)) for c in rows.columns])

@@ -32,6 +32,10 @@ VOCABULARY = "one_hot_vocabulary"
 TRAIN = "train"
 TEST = "test"
 MODEL = "demand_model"
+TUNED_MODEL = "tuned_demand_model"
+LABEL_SALES = "sales_by_label"
+TRAIN_BY_SALES = "train_by_sales"
+TEST_BY_SALES = "test_by_sales"
 
 
 def store_mart(wh: Warehouse, df: DataFrame, name: str) -> int:
@@ -227,6 +231,44 @@ def run_training(spark: SparkSession, wh: Warehouse, settings: model.ModelSettin
     )
 
 
+@dataclass
+class TuningRun:
+    settings: DataFrame
+    model_path: str
+
+
+def run_tuning(spark: SparkSession, wh: Warehouse, candidates=model.CANDIDATES, fraction: float = split.DEFAULT_FRACTION) -> TuningRun:
+    """Choose the model's settings on the last dates of train, refit them on all of train and save that model.
+
+    The test side stays unread, and the model of run_training as it is. Equal errors go to fewer
+    trees, then to fewer leaves, then to the lower rate.
+    """
+    train, _ = read_split(wh)
+    fitting, validation, _ = split.time_split(train, fraction)
+    rows = validation.where(F.col(features.LABEL).isNotNull()).count()
+    if not rows:
+        raise ValueError("no validation row has a label")
+    errors = model.validation_errors(fitting, validation, candidates)
+    best = min(errors, key=lambda e: (e[3], e[0], e[2], e[1]))
+    settings = model.Candidate(best[1], best[2], (best[0],)).settings(best[0])
+    path = model.save_model(model.train_demand_model(train, settings), wh.new_version(TUNED_MODEL))
+    wh.complete(path)
+    table = [(n, rate, leaves, rows, rmse, (n, rate, leaves, rmse) == best) for n, rate, leaves, rmse in errors]
+    schema = "trees int, learning_rate double, leaves int, validation_rows bigint, rmse double, chosen boolean"
+    return TuningRun(_report(spark, table, schema), path)
+
+
+def run_label_encoding(spark: SparkSession, wh: Warehouse, smoothing: float = 10.0) -> DataFrame:
+    """Store train and test with label values replaced by their mean sales in train; the encodings."""
+    train, test = read_split(wh)
+    wh.write(features.sales_by_label(train, smoothing), LABEL_SALES)
+    encodings = wh.read(LABEL_SALES)
+    mean = train.agg(F.avg(features.LABEL)).first()[0]
+    wh.write(features.encode_by_sales(train, encodings, mean), TRAIN_BY_SALES)
+    wh.write(features.encode_by_sales(test, encodings, mean), TEST_BY_SALES)
+    return encodings
+
+
 def score_demand(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Score every stored test row with the saved model."""
     fitted = model.load_model(spark, wh.path(MODEL))

@@ -386,6 +386,22 @@ def run_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_training(spark, wh).metrics
 
 
+def _with_split(spark: SparkSession, data_dir: str) -> Warehouse:
+    wh = _with_features(spark, data_dir)
+    jobs.run_split(spark, wh)
+    return wh
+
+
+def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of the demand model with their validation errors; the best one is refitted and saved."""
+    return jobs.run_tuning(spark, _with_split(spark, data_dir)).settings
+
+
+def encode_labels_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean sales that stand for each label value in the stored train and test tables."""
+    return jobs.run_label_encoding(spark, _with_split(spark, data_dir))
+
+
 def _trained(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse with a model trained on this state of the input, training one if there is none."""
     wh = warehouse_for(spark, data_dir)
