@@ -80,19 +80,15 @@ def one_hot_vocabulary(features: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
     )
 
 
-def one_hot_encode(features: DataFrame, vocabulary: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
+def one_hot_encode(features: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
     """Replace the label columns by `indicators`: the indicators that are 1, all others being 0.
 
-    The vocabulary (see one_hot_vocabulary) stays a table and may be of any
-    size. Each row gets the names of its indicators, at most one for each label
-    column, in the order of the columns; a NULL or unseen value has none.
+    Each row gets the names of its indicators as one_hot_vocabulary lists them, at most one for each
+    label column, in the order of the columns; a NULL has none.
     """
-    out = features
-    for column in columns:
-        names = vocabulary.where(F.col("source_column") == column)
-        out = out.join(names.select(F.col("value").alias(column), F.col("indicator_name").alias(f"_{column}")), column, "left")
     kept = [c for c in features.columns if c not in columns]
-    return out.select(*kept, F.array_compact(F.array(*[F.col(f"_{c}") for c in columns])).alias("indicators"))
+    names = [F.concat(F.lit(f"{c}_"), F.col(c)) for c in columns]
+    return features.select(*kept, F.array_compact(F.array(*names)).alias("indicators"))
 
 
 def select_features(features: DataFrame) -> list[tuple[str, str]]:

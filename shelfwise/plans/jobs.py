@@ -18,7 +18,7 @@ from shelfwise.operators import cleaning, features, marts, metrics, model, quali
 from shelfwise.operators.skew import HOT_SHARE, hot_keys
 from shelfwise.sources.ingest import INGESTERS
 from shelfwise.sources.raw import DEMAND, INVENTORY, PRICING, RAW_TABLES, read_raw
-from shelfwise.sources.warehouse import Warehouse, publish_view
+from shelfwise.sources.warehouse import Warehouse
 
 log = logging.getLogger("shelfwise")
 
@@ -141,22 +141,44 @@ def run_marts(spark: SparkSession, wh: Warehouse) -> MartRun:
     The run counts as failed when any test finds violations; the marts are
     stored either way.
     """
-    stg_d = publish_view(marts.stg_demand(wh.read(CLEAN)), "stg_demand_forecasting")
-    stg_i = publish_view(marts.stg_inventory(wh.read(INVENTORY)), "stg_inventory_monitoring")
-    stg_p = publish_view(marts.stg_pricing(wh.read(PRICING)), "stg_pricing_optimization")
+    stg_d = wh.publish("stg_demand_forecasting", CLEAN, marts.stg_demand)
+    stg_i = wh.publish("stg_inventory_monitoring", INVENTORY, marts.stg_inventory)
+    stg_p = wh.publish("stg_pricing_optimization", PRICING, marts.stg_pricing)
     store_mart(wh, marts.weekly_sales(stg_d), WEEKLY)
     store_mart(wh, marts.monthly_sales(stg_d), MONTHLY)
     store_mart(wh, marts.product_store_overview(stg_d, stg_i, stg_p), OVERVIEW)
     wh.write(features.demand_features(stg_d), FEATURES)
-    stored = {m: read_mart(wh, m) for m in (WEEKLY, MONTHLY, OVERVIEW)}
-    stored[FEATURES] = wh.read(FEATURES)
-    rows = quality.data_tests(stored).collect()
+    rows = quality.data_tests(read_marts(wh)).collect()
     failed = any(r["failures"] for r in rows)
     if failed:
         log.warning("data tests failed: %s", [(r["test_name"], r["failures"]) for r in rows if r["failures"]])
     return MartRun(spark.createDataFrame(rows, "test_name string, failures bigint"), failed)
 
 
+def read_marts(wh: Warehouse) -> dict[str, DataFrame]:
+    return {m: read_mart(wh, m) for m in (WEEKLY, MONTHLY, OVERVIEW)} | {FEATURES: wh.read(FEATURES)}
+
+
+PERIODS = {WEEKLY: "sales_week", MONTHLY: "sales_month", FEATURES: "date"}
+
+
+def store_failing_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Store the rows of each mart that fail a declared test, and the values that the accepted-values test rejects.
+
+    Each mart's rows go to failing_<mart> with all their columns. Returns one row for each of them:
+    mart, product_id, store_id, period and failed_tests.
+    """
+    found = None
+    for mart, df in read_marts(wh).items():
+        failing = quality.failing_rows(mart, df)
+        wh.write(failing, f"failing_{mart}")
+        period = F.col(PERIODS[mart]).cast("string") if mart in PERIODS else F.lit(None).cast("string")
+        rows = wh.read(f"failing_{mart}", schema=failing.schema).select(F.lit(mart).alias("mart"), *KEY, period.alias("period"), "failed_tests")
+        found = rows if found is None else found.unionByName(rows)
+    wh.write(quality.unexpected_values(wh.read(FEATURES)), "unexpected_values")
+    return found
+
+
 def run_features(spark: SparkSession, source_dir: str, wh: Warehouse, fmt: str = "parquet") -> int:
     """Store the feature table alone, from raw demand and pricing; returns rows written."""
     demand, pricing = (ingested(spark, source_dir, t, fmt) for t in (DEMAND, PRICING))
@@ -167,17 +189,17 @@ def run_encode(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Store the feature table with its four label columns one-hot encoded, and the vocabulary."""
     feats = wh.read(FEATURES)
     wh.write(features.one_hot_vocabulary(feats), VOCABULARY)
-    wh.write(features.one_hot_encode(feats, wh.read(VOCABULARY)), ENCODED)
+    wh.write(features.one_hot_encode(feats), ENCODED)
     return wh.read(ENCODED)
 
 
 def read_features_checked(wh: Warehouse) -> DataFrame:
     """The stored feature table, failing clearly if it lacks the split's columns."""
-    feats = wh.read(FEATURES, features.FEATURE_COLUMNS)
+    feats = wh.read(FEATURES)
     for needed in ("store_id", "date"):
         if needed not in feats.columns:
             raise ValueError(f"feature table has no {needed!r} column")
-    return feats
+    return feats.select(*features.FEATURE_COLUMNS)
 
 
 def run_split(spark: SparkSession, wh: Warehouse, fraction: float = split.DEFAULT_FRACTION) -> DataFrame:
@@ -191,8 +213,9 @@ def run_split(spark: SparkSession, wh: Warehouse, fraction: float = split.DEFAUL
     wh.write(train, TRAIN)
     wh.write(test, TEST)
     train, test = wh.read(TRAIN, features.FEATURE_COLUMNS), wh.read(TEST, features.FEATURE_COLUMNS)
-    wh.export_csv(train, TRAIN)
-    wh.export_csv(test, TEST)
+    # Rows of one date may be many, so products share them out among the files.
+    wh.export_csv(train, TRAIN, ["date", "product_id", "store_id"])
+    wh.export_csv(test, TEST, ["date", "product_id", "store_id"])
     log.info("train columns with most NULLs: %s",
              [(r["column_name"], r["nulls"]) for r in split.top_null_columns(train).collect()])
     overlap = split.dates_on_both_sides(train, test)

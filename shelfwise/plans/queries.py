@@ -69,6 +69,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.demand_features(_clean(spark, data_dir))
 
 
+def _dated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates and labels of the feature table, which has one row for each demand row."""
+    return _typed(spark, data_dir, DEMAND).select("date", features.LABEL)
+
+
 def _split(spark: SparkSession, data_dir: str):
     return split.time_split(_features(spark, data_dir))
 
@@ -174,8 +179,11 @@ def pricing_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pricing staging view, published as stg_pricing_optimization."""
-    return publish_view(marts.stg_pricing(_typed(spark, data_dir, PRICING)), "stg_pricing_optimization")
+    """Staging view of the stored pricing table, published as stg_pricing_optimization."""
+    wh = warehouse_for(spark, data_dir)
+    if not wh.exists(PRICING):
+        ingest_pricing(spark, data_dir)
+    return wh.publish("stg_pricing_optimization", PRICING, marts.stg_pricing)
 
 
 def stg_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,12 +275,12 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 80% row-position cutoff date and the sizes of both sides."""
-    return split.split_cutoff(_features(spark, data_dir))
+    return split.split_cutoff(_dated_labels(spark, data_dir))
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cutoff near the 80% row position from a quantile sketch, with exact side sizes."""
-    return split.approx_split_cutoff(_features(spark, data_dir))
+    return split.approx_split_cutoff(_dated_labels(spark, data_dir))
 
 
 def top_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +304,7 @@ def align_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the train-mean forecast on the test side: the bar a model must beat."""
-    train, test, _ = _split(spark, data_dir)
+    train, test, _ = split.time_split(_dated_labels(spark, data_dir))
     return metrics.baseline_forecast_metrics(train, test)
 
 
@@ -363,6 +371,12 @@ def run_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_marts(spark, wh).tests
 
 
+def failing_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows that fail a declared data test, each with the names of all tests it fails."""
+    run_marts(spark, data_dir)
+    return jobs.store_failing_rows(spark, warehouse_for(spark, data_dir))
+
+
 def _with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = warehouse_for(spark, data_dir)
     jobs.run_features(spark, data_dir, wh)

@@ -3,14 +3,16 @@
 Replacing a table writes a new version beside the old ones. Readers take the
 newest complete version, so they never see a partial table, several jobs can
 replace a table at the same time, and results that still read an older version
-stay readable. Old versions can be removed once nothing reads them. The rows
-written are counted with an observation on the write itself, not a second pass.
+stay readable. Old versions can be expired once nothing reads them, and views
+follow their table from one version to the next. The rows written are counted with an observation on the write itself, not a second pass.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ from pyspark.sql import functions as F
 REBALANCE_BELOW_BYTES = 1 << 30
 
 
+# Views that follow stored tables, by session, root and table; and the versions that this process wrote.
+_VIEWS: dict[tuple[str, str, str], dict[str, Callable[[DataFrame], DataFrame]]] = {}
+_WRITTEN: set[str] = set()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate for df, from file sizes and column widths; runs nothing."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -65,9 +72,36 @@ class Warehouse:
         paths = [f"{self.root}/{name}/{v}" for v in found]
         return [p for p in paths if fs.exists(self._file(f"{p}/_SUCCESS")[0])]
 
-    def new_version(self, name: str) -> str:
-        """A fresh folder for the next version; it counts once it holds a _SUCCESS file."""
-        return f"{self.root}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def new_version(self, name: str, dated: dt.datetime | None = None) -> str:
+        """A fresh folder for the next version, dated now if not told otherwise; it counts once it holds a _SUCCESS file."""
+        moment = time.time_ns() if dated is None else int(dated.timestamp() * 1_000_000) * 1000
+        folder = f"{self.root}/{name}/v-{moment:020d}-{uuid.uuid4().hex[:8]}"
+        _WRITTEN.add(folder)
+        return folder
+
+    @staticmethod
+    def written_at(version: str) -> dt.datetime:
+        """The date of a version, in UTC."""
+        moment = int(version.rsplit("/v-", 1)[1].split("-")[0])
+        return dt.datetime.fromtimestamp(moment // 1000 // 1_000_000, dt.timezone.utc).replace(microsecond=moment // 1000 % 1_000_000)
+
+    def expire(self, name: str, keep: int = 3, days: float = 180) -> list[str]:
+        """Delete old versions of a table that this process wrote; the versions left, oldest first.
+
+        The newest `keep` versions stay, at least one, and so do those dated at most `days` before the
+        newest. Readers of a deleted version fail, so `days` should exceed the longest job. Versions
+        that other processes wrote are left to them.
+        """
+        versions = self.versions(name)
+        if not versions:
+            return []
+        oldest = self.written_at(versions[-1]) - dt.timedelta(days=days)
+        for version in versions[: -max(1, keep)]:
+            if self.written_at(version) < oldest and version in _WRITTEN:
+                folder, fs = self._file(version)
+                fs.delete(folder, True)
+                _WRITTEN.discard(version)
+        return self.versions(name)
 
     def complete(self, version: str) -> None:
         """Mark a version complete that Spark's file committer did not write."""
@@ -83,7 +117,7 @@ class Warehouse:
         return fs.exists(file)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-              rebalance: bool = True, **counts) -> int:
+              rebalance: bool = True, dated: dt.datetime | None = None, **counts) -> int:
         """Write a new version of the table and return the number of rows written.
 
         With rebalance, a small output is evened out first (see
@@ -99,11 +133,21 @@ class Warehouse:
         writer = observed.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.new_version(name))
+        writer.parquet(self.new_version(name, dated))
         metrics = obs.get
+        for view, select in _VIEWS.get(self._views_of(name), {}).items():
+            publish_view(select(self.read(name)), view)
         self.last_counts = {key: int(metrics[key]) for key in counts}
         return int(metrics["rows"])
 
+    def _views_of(self, name: str) -> tuple[str, str, str]:
+        return self.spark.sparkContext.applicationId + str(id(self.spark)), self.root, name
+
+    def publish(self, view: str, name: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Publish a view of a stored table; later writes of the table in this session renew it."""
+        _VIEWS.setdefault(self._views_of(name), {})[view] = select
+        return publish_view(select(self.read(name)), view)
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
@@ -117,13 +161,18 @@ class Warehouse:
         df = reader.parquet(self.path(name))
         return df.select(*columns) if columns else df
 
-    def export_csv(self, df: DataFrame, name: str) -> str:
+    def export_csv(self, df: DataFrame, name: str, order: list[str] | None = None) -> str:
         """Write df as CSV with a header row and no row index; returns the folder of part files.
 
+        With `order`, the files, read by name, hold the rows in the order of these columns. Each task
+        sorts one range of them.
+
         Text is written byte for byte: Spark's CSV writer trims surrounding
         blanks unless told not to, and labels such as ' Holiday ' must survive.
         """
         target = self.new_version(f"export/{name}")
+        if order:
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
         (
             df.write.option("header", True)
             .option("escape", '"')

@@ -123,7 +123,7 @@ def test_one_hot(clean):
     feats = features.demand_features(clean)
     vocab = features.one_hot_vocabulary(feats)
     assert vocab.count() == 11
-    encoded = features.one_hot_encode(feats, vocab)
+    encoded = features.one_hot_encode(feats)
     assert encoded.count() == feats.count() and len(encoded.columns) == len(feats.columns) - 3
     names = {r["indicator_name"] for r in vocab.where("source_column = 'demand_trend'").collect()}
     rows = encoded.where(F.col("product_id") == 4).collect()

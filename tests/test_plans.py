@@ -1,6 +1,10 @@
 """Physical plans: filters reach the scan, no Python in the hot path, no Cartesian products."""
 
-from shelfwise.operators import cleaning, marts, split
+import re
+
+from pyspark.sql import functions as F
+
+from shelfwise.operators import cleaning, marts, quality, split
 from shelfwise.plans import jobs, queries as q
 from shelfwise.sources.raw import DEMAND, INVENTORY, PRICING
 
@@ -58,3 +62,19 @@ def test_overview_aggregates_pricing_once(spark, data_root):
     source = f"{data_root}/sf0.001"
     text = plan_text(marts.overview_from_sources(*[jobs.ingested(spark, source, t) for t in (DEMAND, INVENTORY, PRICING)]))
     assert text.count("FileScan") == 3
+
+
+def test_split_queries_need_no_pricing(spark, data_root):
+    for query in (q.time_split_cutoff, q.baseline_forecast_metrics):
+        text = plan_text(query(spark, f"{data_root}/sf0.001"))
+        assert "pricing_optimization" not in text and "customer_segments" not in text
+
+
+def test_only_possible_copies_are_shuffled_whole(spark):
+    rows = spark.range(50000).selectExpr("if(id < 20, 7, id) AS a", "if(id < 20, null, 'x') AS b", "if(id = 30, -0.0D, 0.0D) AS c")
+    rows = rows.unionByName(rows.where("a between 30 and 32").withColumn("c", F.lit(0.0)))
+    counted = quality.duplicate_row_count(rows)
+    assert counted.first()["duplicates"] == 19 + 3
+    text = plan_text(counted)
+    shuffled = re.findall(r"Exchange hashpartitioning\(([^)]*)\)[^\n]*\n[^\n]*HashAggregate[^\n]*", text)
+    assert shuffled and "BroadcastHashJoin" in text

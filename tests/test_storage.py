@@ -1,13 +1,15 @@
 """Stored tables and exports read back as written."""
 
+import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, features, history, marts, restocking
+from shelfwise.operators import cleaning, features, history, marts, quality, restocking
 from shelfwise.plans import jobs, queries
 from shelfwise.session import warehouse_root
 from shelfwise.sources.warehouse import Warehouse
@@ -91,3 +93,48 @@ def test_a_cluster_needs_shared_storage():
     assert warehouse_root(session("yarn", "hdfs:///lake")) == "hdfs:///lake/shelfwise"
     with pytest.raises(ValueError, match="share"):
         warehouse_root(session("yarn", own))
+
+
+def test_views_follow_their_table(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/views")
+    wh.write(spark.range(3), "numbers")
+    wh.publish("even_numbers", "numbers", lambda df: df.where("id % 2 = 0"))
+    assert spark.table("even_numbers").count() == 2
+    Warehouse(spark, f"{scratch}/views").write(spark.range(9), "numbers")
+    Warehouse(spark, f"{scratch}/other").write(spark.range(99), "numbers")
+    assert spark.table("even_numbers").count() == 5
+
+
+def test_old_versions_expire(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/expiry")
+    first = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for month in range(6):
+        wh.write(spark.range(month + 1), "numbers", dated=first + dt.timedelta(days=30 * month))
+    wh.write(spark.range(1), "others", dated=first)
+    reader = spark.read.parquet(wh.versions("numbers")[3])
+    assert [wh.written_at(v) for v in wh.versions("numbers")][0] == first
+    assert len(wh.expire("numbers", keep=2, days=60)) == 3
+    assert reader.count() == 4 and wh.read("numbers").count() == 6 and wh.exists("others")
+    assert len(wh.expire("numbers", keep=2, days=60)) == 3
+    assert len(wh.expire("numbers", keep=0, days=0)) == 1
+
+
+def test_exported_files_are_in_order(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/ordered")
+    folder = wh.export_csv(spark.range(20000).select(F.hash("id").alias("n"), F.lit("x").alias("t")), "numbers", ["n"])
+    files = sorted(Path(folder).glob("part-*"))
+    numbers = [int(line.split(",")[0]) for file in files for line in file.read_text().splitlines()[1:]]
+    assert len(numbers) == 20000 and numbers == sorted(numbers)
+
+
+def test_failing_rows_name_all_their_tests():
+    assert [name for name, _ in quality.row_tests("agg_weekly_sales")] == [f"not_null.agg_weekly_sales.{c}" for c in ("product_id", "store_id", "total_units")]
+
+
+def test_failing_rows_of_repeated_keys_and_odd_flags(spark):
+    overview = spark.createDataFrame([(1, None, 1.0), (1, None, 2.0), (2, 3, None), (4, 5, 1.0)], "product_id long, store_id long, total_units_sold double")
+    found = {(r[0], r[2]): r["failed_tests"] for r in quality.failing_rows("mart_product_store_overview", overview).collect()}
+    unique, store, units = quality.UNIQUE_TEST, "not_null.mart_product_store_overview.store_id", "not_null.mart_product_store_overview.total_units_sold"
+    assert found == {(1, 1.0): [store, unique], (1, 2.0): [store, unique], (2, None): [units]}
+    flags = spark.createDataFrame([(0,), (2,), (2,), (None,)], "promo_flag int")
+    assert [tuple(r) for r in quality.unexpected_values(flags).collect()] == [("fct_demand_features", "promo_flag", "2", 2)]
