@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from .graph import components
 from .hashing import list_column, mix, shingle_sets
-from .storage import stored
+from .joins import join_few
+from .storage import discard, stored
 
 
 @dataclass(frozen=True)
@@ -130,16 +131,23 @@ def _links_between(distinct: DataFrame, texts: DataFrame, settings: NearDuplicat
     centers = stored(members.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center <> last").drop("last"))
     shared = stored(members.join(centers, "bucket"))
     profiles = distinct.select("id", "n_shingles", "sketch")
-    involved = shared.select("id").distinct()
-    sets = stored(texts.join(involved, "id", "left_semi").mapInArrow(_set_rows(settings.words), "id long, shingles array<long>"))
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """The full shingle sets of some documents; most texts are ruled out before and stay where they are."""
+        wanted = stored(ids.select(F.col("id").alias("_id")).distinct(), narrow=True)
+        chosen = join_few(texts, wanted, [F.col("id")], [F.col("_id")], "left_semi")
+        return stored(chosen.mapInArrow(_set_rows(settings.words), "id long, shingles array<long>"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(_named(profiles, "a"), "a").join(_named(profiles, "b"), "b").where(_similar_sketches(settings))
         pairs = stored(pairs.select("a", "b"))
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
         full = pairs.join(_named(sets, "b"), "b").join(_named(sets, "a"), "a")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - common
-        return stored(full.where(common * 100 >= union * settings.percent).select("a", "b"))
+        links = stored(full.where(common * 100 >= union * settings.percent).select("a", "b"))
+        discard(pairs, sets)
+        return links
 
     links = confirmed(shared.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct())
     total, before = shared.count(), float("inf")
@@ -157,7 +165,7 @@ def _links_between(distinct: DataFrame, texts: DataFrame, settings: NearDuplicat
         fresh = mixed.join(stored(chosen, narrow=True), "bucket").where("component <> c.component").select(F.col("c.id").alias("a"), F.col("id").alias("b"))
         links = links.unionByName(confirmed(fresh.distinct()))
     families = components(shared.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")))
-    return links.unionByName(_links_in_families(mixed, families, distinct, sets, settings))
+    return links.unionByName(_links_in_families(mixed, families, distinct, sets_of(mixed), settings))
 
 
 def _links_in_families(mixed: DataFrame, families: DataFrame, distinct: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

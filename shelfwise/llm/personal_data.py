@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import mix, word_hashes
+from .joins import join_few
 from .storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -219,16 +220,16 @@ def redact(docs: DataFrame, settings: PersonalDataSettings | None = None) -> Dat
     All columns stay; `n_chars`, where there is one, follows the new text. Overlapping spans become
     one, named after the first.
     """
-    spans = personal_data(docs, settings).where("spans <> ''").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans").distinct()
-    joined = docs.join(stored(spans), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    spans = personal_data(docs, settings).where("spans <> ''").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")).distinct()
+    joined = join_few(docs, stored(spans), [F.col("doc_id"), F.xxhash64("text")], [F.col("_id"), F.col("_hash")], "left")
 
     @F.pandas_udf("string")
     def hidden(texts, spans):
         return texts.combine(spans, lambda text, own: _hide(text, own) if own else text)
 
-    clean = joined.withColumn("text", F.when(F.col("spans").isNotNull(), hidden("text", "spans")).otherwise(F.col("text")))
+    clean = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), hidden("text", "_spans")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
     return clean.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
