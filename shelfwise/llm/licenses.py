@@ -57,12 +57,12 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     text, needed = F.lower(F.col("text").cast("string")), _needed(known, ratio)
     words_of = lambda column: F.regexp_replace(column, r"[^\p{L}\p{N}\n]+", " ")
     likely = docs.where(words_of(text).rlike(needed))
-    paragraphs = likely.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(text, r"\n(?:[^\p{L}\p{N}\n]*\n)+")).alias("paragraph", "part")).where(words_of("part").rlike(needed))
+    paragraphs = likely.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(text, r"\n[^\p{L}\p{N}]*\n")).alias("paragraph", "part")).where(words_of("part").rlike(needed))
     units = F.filter(F.transform(F.split("part", r"(?<=[.!?])[\"')\]]*\s+|\n"), lambda u: F.trim(F.regexp_replace(u, r"[^\p{L}\p{N}]+", " "))), lambda u: u != "")
     ends = F.aggregate("units", F.array(F.lit(0)), lambda s, u: F.concat(s, F.array(F.element_at(s, -1) + F.size(F.split(u, " ")))))
     cut = paragraphs.withColumn("units", units).withColumn("ends", ends).withColumn("words", F.split(F.array_join("units", " "), " "))
-    # A run of n words has n - 1 bigrams.
-    runs = F.flatten(F.transform("ends", lambda a: F.transform(F.filter("ends", lambda b: (b - a - 1).between(fewest, most)), lambda b: F.struct(a.alias("start"), b.alias("end")))))
+    # A run of n words has n - 1 bigrams, and each sentence has a word at least.
+    runs = F.flatten(F.transform("ends", lambda a, i: F.transform(F.filter(F.slice("ends", i + 2, F.lit(int(most) + 1)), lambda b: (b - a - 1).between(fewest, most)), lambda b: F.struct(a.alias("start"), b.alias("end")))))
     each = cut.select("doc_id", "text_hash", "paragraph", "words", F.inline(runs)).withColumn("words", F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")))
     pairs = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat(a, F.lit(" "), b))
     sized = each.select("doc_id", F.struct("text_hash", "paragraph", "start", "end", F.xxhash64("words").alias("run")).alias("place"), F.explode(F.array(pairs)).alias("pairs"))

@@ -30,7 +30,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"[^\s\"'<>(),;:=]*[0-9][^\s\"'<>(),;:=]*")
+# Whole words with a digit. Only their beginnings are tried, so long words take linear time.
+IDENTIFIER = re.compile(r"(?<![^\s\"'<>(),;:=])[^0-9\s\"'<>(),;:=]*+[0-9][^\s\"'<>(),;:=]*+")
 CONTEXT_CHARS = 80
 SPACES = "\t\n\v\f\r "
 MARKS = "\"'<>(),;:="

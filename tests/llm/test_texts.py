@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -173,3 +174,15 @@ def test_empty_tables_and_repeated_rows(spark, operator):
     assert operator(docs.limit(0)).count() == 0
     odd = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
     assert operator(odd).count() in (0, odd.count())
+
+
+def test_long_words_and_blank_lines_take_linear_time(spark):
+    # Made up for the test: a sequence without digits or spaces, and blank lines.
+    notice = "Released under the MIT License."
+    texts = ["ACGT" * 250_000 + " +49 170 1234567", notice + "\n" * 100_000 + "End"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    begun = time.monotonic()
+    phones = {r["doc_id"]: r["n_phone"] for r in personal_data(docs).collect()}
+    assert phones == {0: 1, 1: 0}
+    assert {(r["doc_id"], r["license"], r["n_notices"]) for r in license_notices(docs).collect()} == {(1, "MIT", 1)}
+    assert time.monotonic() - begun < 120
