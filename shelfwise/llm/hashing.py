@@ -35,17 +35,18 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return _powers(base, max(SLICE_BYTES * 2, 1 << int(n).bit_length()))
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a text column, with A-Z in lower case, and where each row's words begin.
+def word_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a text column, where its words start and end in them, and where each row's words begin.
 
     Words are runs of characters other than space, tab and line breaks. NULL and empty texts have
-    no words. The second array has one entry more than the column has rows.
+    no words. The last array has one entry more than the column has rows.
     """
     column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
     if first == last:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(column) + 1, dtype=np.int64)
+        none = np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint8), none, none, np.zeros(len(column) + 1, dtype=np.int64)
     data = np.frombuffer(column.buffers()[2], dtype=np.uint8)[first:last]
     bounds = offsets - first
     inside = ~_SPACE[data]
@@ -56,7 +57,11 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(begins)
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
-    ends = np.flatnonzero(ends) + 1
+    return data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds)
+
+
+def hashes_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words between the given places, with A-Z in lower case."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -69,7 +74,13 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         inverse = _powers_of(pow(BASE, -1, 1 << 64), len(values))
         hashes[at:until] = (sums[ends[at:until] - begin] - sums[own]) * inverse[own]
         at = until
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return mix(hashes)
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column, and where each row's words begin (see `word_places`)."""
+    data, starts, ends, at = word_places(column)
+    return hashes_at(data, starts, ends), at
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:

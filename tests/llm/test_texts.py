@@ -12,7 +12,7 @@ from shelfwise.llm.language import identify
 from shelfwise.llm.licenses import bigrams, license_notices
 from shelfwise.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from shelfwise.llm.personal_data import PHONE, CARD, known_spans, luhn, named, personal_data, redact, words_before
-from shelfwise.llm.repeated_passages import sentences, without_repeated_passages
+from shelfwise.llm.repeated_passages import PassageSettings, sentences, without_repeated_passages
 from shelfwise.llm.token_lengths import default_vocabulary, length_histogram, token_lengths
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, id string"
@@ -92,6 +92,33 @@ def test_passages_copied_from_mid_sentence_go(spark):
     assert rows[4] == " ".join(loop.split()[:50]) + " "  # the first whole window
 
 
+def without_repeats(texts, run_words, lone_words):
+    """The texts without words that an earlier equal run already has, by looking at every run."""
+    words = [re.findall(r"[^\t-\r ]+[\t-\r ]*", t) for t in texts]
+    first, places = {}, []
+    for i, own in enumerate(words):
+        cuts = [k for k in range(len(own) + 1) if k in (0, len(own)) or own[k - 1].rstrip()[-1] in ".!?" or "\n" in own[k - 1]]
+        spans = {(a, b) for x, a in enumerate(cuts) for b in cuts[x + 2 :] if run_words <= b - a} | {(a, a + lone_words) for a in range(len(own) - lone_words + 1)}
+        for a, b in sorted(spans):
+            run = tuple(w.strip().lower() for w in own[a:b])
+            places.append((i, a, b, first.setdefault(run, (i, b))))
+    gone = {(i, k) for i, a, b, (j, end) in places for k in range(a if i != j else max(a, end), b) if i != j or b > end}
+    return ["".join(w for k, w in enumerate(own) if (i, k) not in gone) for i, own in enumerate(words)]
+
+
+def test_repeated_passages_match_a_plain_search(spark):
+    rng = random.Random(8)
+    word = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz") + rng.choice("aeiou") + rng.choice(["", "", "", ".", "!", "\n"])
+    texts = [" ".join(word() for _ in range(rng.randint(1, 40))) for _ in range(60)]
+    for _ in range(140):  # parts of earlier texts, put together anew
+        parts = [(rng.choice(texts).split(" "), rng.randrange(20), rng.randint(1, 20)) for _ in range(3)]
+        texts.append(" ".join(w for own, at, n in parts for w in own[at : at + n]))
+    texts += texts[:10]
+    found = {r["doc_id"]: r["text"] for r in without_repeated_passages(table(spark, texts), PassageSettings(run_words=6, lone_words=9)).collect()}
+    want = without_repeats(texts, 6, 9)
+    assert [found[i] for i in range(len(texts))] == want and sum(a != b for a, b in zip(texts, want)) > 50
+
+
 def test_token_histogram_answers_totals(spark):
     docs = table(spark, ["hello world", "hello", "a longer text, with more words in it."] * 3 + ODD)
     lengths = [r["length"] for r in token_lengths(docs, default_vocabulary()).collect()]
