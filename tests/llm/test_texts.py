@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.language import identify
-from shelfwise.llm.licenses import bigrams, license_notices
+from shelfwise.llm.licenses import TEMPLATES, bigrams, license_notices
 from shelfwise.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from shelfwise.llm.personal_data import PHONE, CARD, known_spans, luhn, named, personal_data, redact, words_before
 from shelfwise.llm.repeated_passages import PassageSettings, sentences, without_repeated_passages
@@ -92,6 +92,19 @@ def test_passages_copied_from_mid_sentence_go(spark):
     assert rows[4] == " ".join(loop.split()[:50]) + " "  # the first whole window
 
 
+def test_each_template_is_reported_once_under_its_own_name(spark):
+    texts = [f"Some words come first.\n{notice}\nOthers follow." for _, notice in TEMPLATES]
+    found = [(r["doc_id"], r["license"], r["n_notices"]) for r in license_notices(table(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [(i, name, 1) for i, (name, _) in enumerate(TEMPLATES)]
+
+
+def test_licenses_in_a_paragraph_of_many_lines(spark):
+    lines = ["a line of a long list"] * 50_000
+    begun = time.monotonic()
+    found = license_notices(table(spark, ["\n".join(lines + ["Released under the MIT License."] + lines[:9])])).collect()
+    assert [(r["license"], r["n_notices"]) for r in found] == [("MIT", 1)] and time.monotonic() - begun < 60
+
+
 def without_repeats(texts, run_words, lone_words):
     """The texts without words that an earlier equal run already has, by looking at every run."""
     words = [re.findall(r"[^\t-\r ]+[\t-\r ]*", t) for t in texts]
