@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, cleaning, features, history, marts, metrics, model, quality, restocking, split
+from shelfwise.operators import approx, cleaning, features, history, indicators, marts, metrics, model, quality, restocking, split
 from shelfwise.plans import jobs
 from shelfwise.session import apply_settings, warehouse_root
 from shelfwise.sources import ingest
@@ -388,6 +388,12 @@ def run_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_encode(spark, _with_features(spark, data_dir))
 
 
+def label_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many units each label value adds to a sale, other labels being equal."""
+    feats = _with_features(spark, data_dir).read(jobs.FEATURES)
+    return indicators.label_effects(feats, features.one_hot_vocabulary(feats))
+
+
 def run_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored feature table at the 80% row position; a summary per side."""
     return jobs.run_split(spark, _with_features(spark, data_dir))
