@@ -95,6 +95,13 @@ def test_a_cluster_needs_shared_storage():
         warehouse_root(session("yarn", own))
 
 
+def test_tables_of_a_cluster_go_to_its_shared_folder_without_a_warehouse():
+    own = f"file:{os.getcwd()}/spark-warehouse"
+    for master, folder, root in (("yarn", own, "hdfs:///kept"), ("local-cluster[3,2,1024]", own, "hdfs:///kept"), ("local[4]", own, own), ("yarn", "hdfs:///lake", "hdfs:///lake")):
+        conf = {"spark.sql.warehouse.dir": folder, "spark.checkpoint.dir": "hdfs:///kept/"}
+        assert warehouse_root(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master))) == f"{root}/shelfwise"
+
+
 def test_views_follow_their_table(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/views")
     wh.write(spark.range(3), "numbers")
