@@ -1,16 +1,18 @@
 """Mixing, packing and vector operators against plain versions, on small made-up tables."""
 
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm.mixing import hypergeometric, mix, mix_plan
-from shelfwise.llm.neighbors import ForestSettings, nearest_neighbors
+from shelfwise.llm.neighbors import ForestSettings, _best, nearest_neighbors
 from shelfwise.llm.packing import PackSettings, bucket_boundaries, pack
 from shelfwise.llm.vector_duplicates import vector_duplicates
 from tests.llm.test_texts import ODD, table
@@ -112,3 +114,17 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, data_root)
         assert after.columns == docs.columns and after.count() > 0.5 * docs.count(), name
+
+
+def test_memory_of_a_search_follows_its_results_not_the_leaves_visited():
+    rng, n = np.random.default_rng(1), 4000
+    vectors = lambda rows: list(rng.normal(size=(rows, 8)).astype(np.float32))
+    asked = pd.DataFrame({"id": -1 - np.arange(n), "vector": vectors(n), "leaves": [np.arange(32)] * n})
+    near = pd.DataFrame({"id": np.arange(960), "leaf": np.arange(960) % 32, "vector": vectors(960)})
+    tracemalloc.start()
+    found = _best(asked, near, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 20 * n and peak < 100e6
+    scores = np.stack(asked["vector"]).astype(float) @ np.stack(near["vector"]).astype(float).T
+    assert np.allclose(found.sort_values(["query_id", "score"], ascending=False)["score"].to_numpy().reshape(n, 20), -np.sort(-scores, axis=1)[:, :20])
