@@ -9,13 +9,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
+from time import process_time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm.alignment import _pieces, common_ends, default_tokenizers, token_alignment
+from shelfwise.llm.alignment import _pieces, common_ends, default_tokenizers, group_texts, token_alignment
 from shelfwise.llm.keyed_sums import keyed_sums
 from shelfwise.llm.lattice import Subwords, default_subwords, edge_hashes, expected_uses, read_subwords, subword_scores, text_likelihoods
 from shelfwise.llm.spelling import SpellingSettings, spelling_forms
@@ -115,6 +116,19 @@ def test_common_ends_in_pieces_of_any_size():
             assert a[ours].tolist() == b[theirs].tolist() == np.intersect1d(a, b).tolist()
 
 
+def test_group_texts_are_cheaper_than_formatting_each_id():
+    ids = np.random.default_rng(1).integers(0, 50_000, 1_000_000)
+    every, stop = np.arange(len(ids)), np.array([len(ids)])
+    group_texts(ids[:1], ids[:1], every[:1], every[:1], stop // len(ids), stop // len(ids))
+    begun = process_time()
+    text = group_texts(ids, ids, every, every, stop, stop)[0]
+    own = process_time() - begun
+    begun = process_time()
+    plain = [ids.astype("S5") for _ in range(2)][0]
+    assert own < process_time() - begun
+    assert text == b";".join(t + b"|" + t for t in plain.tolist())
+
+
 def test_alignment_groups_and_counts(spark):
     files = default_tokenizers()
     texts = ["The ship's crew reached Narvik in 1923.", "The ship reached Narvik, the crew didn't.", *ODD]
