@@ -12,13 +12,14 @@ from hashlib import sha256
 from time import process_time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.alignment import _pieces, common_ends, default_tokenizers, group_texts, token_alignment
 from shelfwise.llm.keyed_sums import keyed_sums
-from shelfwise.llm.lattice import Subwords, default_subwords, edge_hashes, expected_uses, read_subwords, subword_scores, text_likelihoods
+from shelfwise.llm.lattice import Subwords, default_subwords, edge_hashes, expected_uses, gathered, read_subwords, subword_scores, text_likelihoods
 from shelfwise.llm.spelling import SpellingSettings, spelling_forms
 from shelfwise.llm.storage import stored
 
@@ -116,6 +117,16 @@ def test_common_ends_in_pieces_of_any_size():
             assert a[ours].tolist() == b[theirs].tolist() == np.intersect1d(a, b).tolist()
 
 
+def test_words_are_gathered_from_small_batches():
+    """Rows stay in order; only words of many bytes end a batch early."""
+    small = [pa.record_batch({"word": [f"{i}-{k}".encode() for k in range(10_000)]}) for i in range(20)]
+    joined = list(gathered(iter(small)))
+    assert [len(b) for b in joined] == [70_000, 70_000, 60_000]
+    assert pa.Table.from_batches(joined).equals(pa.Table.from_batches(small))
+    long = [pa.record_batch({"word": [b"a" * 5_000_000]})] * 3
+    assert [len(b) for b in gathered(iter(long))] == [2, 1]
+
+
 def test_group_texts_are_cheaper_than_formatting_each_id():
     ids = np.random.default_rng(1).integers(0, 50_000, 1_000_000)
     every, stop = np.arange(len(ids)), np.array([len(ids)])
