@@ -5,6 +5,7 @@ import re
 import time
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from shelfwise.llm.licenses import TEMPLATES, bigrams, license_notices
 from shelfwise.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from shelfwise.llm.personal_data import PHONE, CARD, known_spans, luhn, named, personal_data, redact, words_before
 from shelfwise.llm.repeated_passages import PassageSettings, sentences, without_repeated_passages
+from shelfwise.llm.storage import BATCH_BYTES, stored
 from shelfwise.llm.token_lengths import default_vocabulary, length_histogram, token_lengths
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, id string"
@@ -34,6 +36,18 @@ def components_of(sets, percent):
     return group
 
 
+def test_tasks_get_whole_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([batch.nbytes])], ["rows", "size"])
+
+    before = spark.conf.get(BATCH_BYTES)
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "rows long, size long")).collect()
+    assert sum(r["rows"] for r in found) == 2000 and max(r["size"] for r in found) < 10_000_000
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_match_all_pairs(spark, words):
     rng = random.Random(words)
