@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, features, history, marts, quality, restocking
 from shelfwise.plans import jobs, queries
-from shelfwise.session import warehouse_root
+from shelfwise.session import apply_settings, warehouse_root
 from shelfwise.sources.warehouse import Warehouse
 from tests.compare import mismatches, rows_of
 
@@ -102,6 +102,15 @@ def test_tables_of_a_cluster_go_to_its_shared_folder_without_a_warehouse():
         assert warehouse_root(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master))) == f"{root}/shelfwise"
 
 
+def test_tasks_read_small_shares_unless_the_session_says_otherwise(spark):
+    split, session = "spark.sql.files.maxPartitionBytes", spark.newSession()
+    apply_settings(session)
+    assert session.conf.get(split) == "32m"
+    session.conf.set(split, "64m")
+    apply_settings(session)
+    assert session.conf.get(split) == "64m"
+
+
 def test_views_follow_their_table(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/views")
     wh.write(spark.range(3), "numbers")
