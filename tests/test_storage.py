@@ -111,6 +111,15 @@ def test_tasks_read_small_shares_unless_the_session_says_otherwise(spark):
     assert session.conf.get(split) == "64m"
 
 
+def test_tasks_fetch_small_shares_unless_the_session_says_otherwise(spark):
+    share, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    apply_settings(session)
+    assert session.conf.get(share) == "32m"
+    session.conf.set(share, "8m")
+    apply_settings(session)
+    assert session.conf.get(share) == "8m"
+
+
 def test_views_follow_their_table(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/views")
     wh.write(spark.range(3), "numbers")
