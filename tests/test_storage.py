@@ -120,6 +120,13 @@ def test_tasks_fetch_small_shares_unless_the_session_says_otherwise(spark):
     assert session.conf.get(share) == "8m"
 
 
+def test_sparks_own_folder_is_known_after_a_change_of_directory():
+    jvm = SimpleNamespace(System=SimpleNamespace(getProperty={"user.dir": "/where/it/started"}.get))
+    for folder, root in (("file:/where/it/started/spark-warehouse", "hdfs:///kept"), ("file:/mnt/shared/spark-warehouse", "file:/mnt/shared/spark-warehouse")):
+        conf = {"spark.sql.warehouse.dir": folder, "spark.checkpoint.dir": "hdfs:///kept"}
+        assert warehouse_root(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", _jvm=jvm))) == f"{root}/shelfwise"
+
+
 def test_views_follow_their_table(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/views")
     wh.write(spark.range(3), "numbers")
